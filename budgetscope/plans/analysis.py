@@ -38,6 +38,20 @@ class WelfareAnalysis:
         self.config = config or AnalysisConfig()
         self._persisted: list[DataFrame] = []
 
+    @classmethod
+    def from_households(cls, households: DataFrame, record_counts: DataFrame,
+                        config: AnalysisConfig | None = None) -> "WelfareAnalysis":
+        """An analysis over an already computed household welfare table.
+
+        Statistics that need only households (bounds, kept set, line,
+        headcounts, summary) work; record-level tables do not.
+        ``record_counts`` has (region, basket, records).
+        """
+        a = cls(None, None, None, None, config)
+        a.__dict__["households"] = households
+        a.__dict__["record_counts"] = record_counts
+        return a
+
     def _persist(self, df: DataFrame) -> DataFrame:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         self._persisted.append(df)
