@@ -28,14 +28,12 @@ def record_quality_audit(raw: DataFrame, records: DataFrame, rules: DataFrame,
     ``raw`` is the delivered table (for the copy count); ``records`` the
     clean one.  All checks run in one aggregate over the records.
     """
-    from budgetscope.operators.basket import prefix_table
     from budgetscope.functions.expressions import code_prefix
-    from budgetscope.operators.lookups import join_small
+    from budgetscope.operators.basket import prefix_lookup
 
-    prefixes = prefix_table(rules).select("prefix").distinct().withColumn("_m", F.lit(True))
-    with_match = join_small(
-        records.withColumn("prefix", code_prefix("item_code").cast("bigint")), prefixes,
-        "prefix", "left")
+    prefixes = prefix_lookup(rules).select("prefix").distinct().withColumn("_m", F.lit(True))
+    with_match = records.withColumn("prefix", code_prefix("item_code").cast("bigint")) \
+        .join(F.broadcast(prefixes), "prefix", "left")
     counts = with_match.agg(
         F.count_if(F.col("household_id").isNull()).alias("null_household_id"),
         F.count_if(F.col("region").isNull()).alias("null_region"),
@@ -67,11 +65,14 @@ def late_record_audit(records: DataFrame, late_days: int = LATE_AFTER_DAYS) -> D
         (F.max(delay_micros()) / F.lit(float(MICROS_PER_DAY))).alias("max_delay_days"))
 
 
-def exclusion_impact(classified: DataFrame, excluded: DataFrame, rules: DataFrame) -> DataFrame:
-    """Records, households and spending per excluded code in the state."""
+def exclusion_impact(classified: DataFrame, codes: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Records, households and spending per excluded code in the state.
+
+    ``codes`` and ``prefixes`` are the local lookups of the basket module.
+    """
     from budgetscope.operators.basket import classify
 
-    codes = classify(excluded.select(F.col("item_code").cast("bigint")).distinct(), rules) \
+    codes = classify(codes, prefixes) \
         .select("item_code", "group_name")
     hits = classified.join(codes.select("item_code"), "item_code", "left_semi") \
         .groupBy("item_code").agg(

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from budgetscope.operators.lookups import join_small
+from budgetscope.operators.quantiles import SMALL_GROUP_LIMIT
 from budgetscope.session import checkpoint_root
 
 GROUP_KEYS = ("region", "basket")
@@ -51,10 +52,26 @@ def global_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         .drop("_pid", "_mid", "_offset", "_first")
 
 
-def ranked_kept(kept: DataFrame) -> DataFrame:
-    """Kept households with their ascending real-spending position and n."""
-    ranked = global_positions(kept.select(*GROUP_KEYS, "household_id", "nominal", "real"),
-                              GROUP_KEYS, ["real", "household_id"])
+def window_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Positions by a window per group; only for groups of checked, bounded size."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("position", F.row_number().over(w).cast("bigint"))
+
+
+def ranked_kept(kept: DataFrame, size_bound: int | None = None,
+                small_limit: int = SMALL_GROUP_LIMIT) -> DataFrame:
+    """Kept households with their ascending real-spending position and n.
+
+    Groups known to hold at most ``small_limit`` households are ranked by a
+    window per group; otherwise the distributed ranking runs.
+    """
+    rows = kept.select(*GROUP_KEYS, "household_id", "nominal", "real")
+    order = ["real", "household_id"]
+    if size_bound is not None and size_bound <= small_limit:
+        ranked = window_positions(rows, GROUP_KEYS, order)
+        n = F.count(F.lit(1)).over(Window.partitionBy(*GROUP_KEYS))
+        return ranked.withColumn("n", n)
+    ranked = global_positions(rows, GROUP_KEYS, order)
     counts = kept.groupBy(*GROUP_KEYS).agg(F.count(F.lit(1)).alias("n"))
     return ranked.join(F.broadcast(counts), list(GROUP_KEYS))
 

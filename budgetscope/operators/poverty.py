@@ -17,15 +17,21 @@ from budgetscope.operators.quantiles import approx_quantiles, exact_quantiles
 GROUP_KEYS = ("region", "basket")
 
 
+def _quantiles(approximate: bool, size_bound: int | None):
+    if approximate:
+        return approx_quantiles
+    return lambda *a, **k: exact_quantiles(*a, size_bound=size_bound, **k)
+
+
 def outlier_bounds(households: DataFrame, mad_scale: float, cutoff: float,
-                   approximate: bool = False) -> DataFrame:
+                   approximate: bool = False, size_bound: int | None = None) -> DataFrame:
     """Median, MAD, sigma and bounds of log real spending per group.
 
     Two dependent quantile passes: the median of log_real, then the median
     of the absolute deviations from it.  With ``approximate`` both medians
     come from one sketch pass each instead of the exact bracketed method.
     """
-    quantiles = approx_quantiles if approximate else exact_quantiles
+    quantiles = _quantiles(approximate, size_bound)
     valid = households.where(F.col("log_real").isNotNull())
     median = quantiles(valid, GROUP_KEYS, "log_real", [0.5], ["median_log"])
     deviations = valid.join(F.broadcast(median.select(*GROUP_KEYS, "median_log")),
@@ -65,17 +71,20 @@ def trimmed_households(households: DataFrame, bounds: DataFrame) -> DataFrame:
         .where(F.col("side").isNotNull()).drop("lower", "upper")
 
 
-def poverty_lines(kept: DataFrame, quantile: float, approximate: bool = False) -> DataFrame:
+def poverty_lines(kept: DataFrame, quantile: float, approximate: bool = False,
+                  size_bound: int | None = None) -> DataFrame:
     """The poverty line per group: the interpolated quantile of kept real spending."""
-    quantiles = approx_quantiles if approximate else exact_quantiles
+    quantiles = _quantiles(approximate, size_bound)
     return quantiles(kept, GROUP_KEYS, "real", [quantile], ["line"]) \
         .withColumnRenamed("n", "households")
 
 
-def percentile_values(kept: DataFrame, percentiles: Sequence[int]) -> DataFrame:
+def percentile_values(kept: DataFrame, percentiles: Sequence[int],
+                      size_bound: int | None = None) -> DataFrame:
     """Real spending at each percentile marker, long form (group, percentile, value)."""
     names = [f"p{p}" for p in percentiles]
-    wide = exact_quantiles(kept, GROUP_KEYS, "real", [p / 100.0 for p in percentiles], names)
+    wide = exact_quantiles(kept, GROUP_KEYS, "real", [p / 100.0 for p in percentiles], names,
+                           size_bound=size_bound)
     pairs = F.array(*[F.struct(F.lit(p).alias("percentile"), F.col(name).alias("value"))
                       for p, name in zip(percentiles, names)])
     return wide.select(*GROUP_KEYS, F.inline(pairs))

@@ -24,7 +24,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from budgetscope.operators.lookups import literal_table
+
 DEFAULT_ACCURACY = 10000
+# Groups of at most this many values are sorted whole, in one aggregate.
+SMALL_GROUP_LIMIT = 200_000
 
 
 def _positions(n: int, prob: float) -> tuple[int, float]:
@@ -72,7 +76,7 @@ def _brackets(values: DataFrame, keys: list[str], key_fields: list, probs: Seque
             T.StructField(f"_lo{i}", T.DoubleType()),
             T.StructField(f"_hi{i}", T.DoubleType()),
             T.StructField(f"_k{i}", T.LongType()))])
-    return spark.createDataFrame(rows, schema)
+    return literal_table(spark, rows, schema)
 
 
 def _pick(values: DataFrame, brackets: DataFrame, keys: list[str], count: int) -> list[Row]:
@@ -104,7 +108,7 @@ def _check(row: Row, n: int, probs: Sequence[float], names: Sequence[str]) -> di
     vals = {}
     for i, q in enumerate(probs):
         k, frac = _positions(n, q)
-        need_next = k < n - 1
+        need_next = k < n - 1 and frac > 0
         below, size = row[f"_b{i}"], row[f"_size{i}"]
         if not (below <= k and below + size >= k + (2 if need_next else 1)):
             return None
@@ -112,9 +116,32 @@ def _check(row: Row, n: int, probs: Sequence[float], names: Sequence[str]) -> di
     return vals
 
 
+def sorted_quantiles(df: DataFrame, keys: Sequence[str], value: str,
+                     probs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """Exact quantiles from each group's sorted values, in one lazy aggregate.
+
+    Only for groups whose size has been checked against
+    ``SMALL_GROUP_LIMIT``: each group's values are sorted in one task.
+    """
+    keys = list(keys)
+    agg = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
+        F.count(value).alias("n"),
+        F.array_sort(F.collect_list(F.col(value).cast("double"))).alias("_s"))
+    cols = []
+    for q, name in zip(probs, names):
+        pos = (F.col("n") - F.lit(1)).cast("double") * F.lit(float(q))
+        k = F.floor(pos)
+        frac = pos - k
+        low = F.element_at(F.col("_s"), (k + 1).cast("int"))
+        high = F.element_at(F.col("_s"), F.least(k + 2, F.col("n")).cast("int"))
+        cols.append(F.when(frac > 0, low + frac * (high - low)).otherwise(low).alias(name))
+    return agg.select(*keys, "n", *cols)
+
+
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                     probs: Sequence[float], names: Sequence[str] | None = None,
-                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                    accuracy: int = DEFAULT_ACCURACY,
+                    size_bound: int | None = None) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` per group of ``keys``.
 
     For each probability q the result is v(k) + (p - k) (v(k+1) - v(k)),
@@ -123,11 +150,15 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
 
     Returns a small DataFrame with the key columns, ``n`` (non-null count)
     and one double column per probability, named by ``names``.  Groups
-    without values are absent.  The input is read three times, so callers
-    should persist it.
+    without values are absent.  When ``size_bound`` (an upper bound of every
+    group's size) is at most ``SMALL_GROUP_LIMIT``, the groups are sorted
+    whole in one lazy aggregate; otherwise the bracketed two-pass method
+    runs, reading the input three times, so callers should persist it.
     """
-    spark = df.sparkSession
     names = list(names or [f"q{i}" for i in range(len(probs))])
+    if size_bound is not None and size_bound <= SMALL_GROUP_LIMIT:
+        return sorted_quantiles(df, keys, value, probs, names)
+    spark = df.sparkSession
     keys = list(keys)
     values = df.where(F.col(value).isNotNull()).select(
         *keys, F.col(value).cast("double").alias("_v"))
@@ -142,8 +173,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
         if pending_keys is not None:
             if not pending_keys:
                 break
-            keep = spark.createDataFrame([list(k) for k in pending_keys],
-                                         T.StructType(key_fields))
+            keep = literal_table(spark, [list(k) for k in pending_keys],
+                                 T.StructType(key_fields))
             scope = values.join(F.broadcast(keep), keys, "left_semi")
         brackets = _brackets(scope, keys, key_fields, probs, margin, accuracy, counts)
         picked = _pick(scope, brackets, keys, len(probs))
@@ -160,7 +191,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
         T.StructField(name, T.DoubleType()) for name in names])
     out_rows = [list(key) + [counts[key]] + [vals[name] for name in names]
                 for key, vals in results.items()]
-    return spark.createDataFrame(out_rows, out_schema)
+    return literal_table(spark, out_rows, out_schema)
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str,

@@ -34,6 +34,10 @@ class WelfareAnalysis:
         self.records = records
         self.rules = rules
         self.excluded = excluded
+        # The parameter tables are small and fixed; they are collected once,
+        # size-checked, and joined as broadcast local tables.
+        self.prefixes = basket.prefix_lookup(rules) if rules is not None else None
+        self.codes = basket.code_lookup(excluded) if excluded is not None else None
         self.offsets = offsets
         self.config = config or AnalysisConfig()
         self._persisted: list[DataFrame] = []
@@ -72,17 +76,17 @@ class WelfareAnalysis:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return basket.classify(self.region_records, self.rules).select(
+        return basket.classify(self.region_records, self.prefixes).select(
             *basket.CLASSIFIED_COLUMNS)
 
     @cached_property
     def refined(self) -> DataFrame:
-        return basket.refine(self.classified, self.excluded).select(*basket.CLASSIFIED_COLUMNS)
+        return basket.refine(self.classified, self.codes).select(*basket.CLASSIFIED_COLUMNS)
 
     @cached_property
     def tagged(self) -> DataFrame:
         """Classified records, once per basket they belong to."""
-        return basket.tag_baskets(self.classified, self.excluded)
+        return basket.tag_baskets(self.classified, self.codes)
 
     # Households ---------------------------------------------------------
 
@@ -90,6 +94,17 @@ class WelfareAnalysis:
     def households(self) -> DataFrame:
         return self._persist(households.household_table(self.tagged, self.config.deflator))
 
+    @cached_property
+    def largest_group(self) -> int:
+        """Households in the largest (region, basket) group.
+
+        It bounds every per-group statistic's input (kept households and
+        deviations are subsets), and picks between sorting small groups whole
+        and the distributed methods for large ones.
+        """
+        row = self.households.groupBy(*GROUP_KEYS).count().agg(F.max("count")).first()
+        return int(row[0] or 0)
+
     @cached_property
     def basket_groups(self) -> DataFrame:
         return households.basket_groups(self.tagged)
@@ -107,7 +122,8 @@ class WelfareAnalysis:
     @cached_property
     def bounds(self) -> DataFrame:
         c = self.config
-        return poverty.outlier_bounds(self.households, c.mad_scale, c.mad_cutoff)
+        return poverty.outlier_bounds(self.households, c.mad_scale, c.mad_cutoff,
+                                      size_bound=self.largest_group)
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -119,7 +135,8 @@ class WelfareAnalysis:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return poverty.poverty_lines(self.kept, self.config.poverty_quantile)
+        return poverty.poverty_lines(self.kept, self.config.poverty_quantile,
+                                     size_bound=self.largest_group)
 
     @cached_property
     def refined_line(self) -> DataFrame:
@@ -142,7 +159,8 @@ class WelfareAnalysis:
 
     @cached_property
     def percentiles(self) -> DataFrame:
-        values = poverty.percentile_values(self.kept, self.config.percentile_markers)
+        values = poverty.percentile_values(self.kept, self.config.percentile_markers,
+                                           size_bound=self.largest_group)
         thresholds = values.select(*GROUP_KEYS, "percentile", F.col("value").alias("threshold"))
         counts = poverty.headcounts(self.kept, thresholds, "percentile")
         return counts.select(*GROUP_KEYS, F.col("percentile").cast("int").alias("percentile"),
@@ -310,7 +328,7 @@ class WelfareAnalysis:
 
     @cached_property
     def ranked(self) -> DataFrame:
-        return self._persist(distribution.ranked_kept(self.kept))
+        return self._persist(distribution.ranked_kept(self.kept, self.largest_group))
 
     @cached_property
     def spending_ecdf(self) -> DataFrame:

@@ -321,7 +321,7 @@ def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exclusion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     a = analysis(spark, data_dir)
-    return audits.exclusion_impact(a.classified, a.excluded, a.rules)
+    return audits.exclusion_impact(a.classified, a.codes, a.prefixes)
 
 
 def item_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,15 +40,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def clean_records(raw: DataFrame) -> DataFrame:
     """Collapse re-delivered copies and turn NaN amounts into null.
 
-    Rows that share a record_id are copies of one record, so one row per
-    record_id is kept.  The deduplication is an aggregate with map-side
-    combining, so a record delivered many times costs one row per input
-    partition in the shuffle, not one per copy.  Columns that a later step
-    does not select are pruned before the shuffle.
+    Rows that share a record_id are copies of one record, equal in every
+    column, so one row per record_id is kept.  The deduplication is an
+    aggregate with map-side combining, so a record delivered many times
+    costs one row per input partition in the shuffle, not one per copy.
+    Columns that a later step does not select are pruned before the
+    shuffle.  The region is part of the deduplication key: copies share it,
+    so the result is the same, and a later filter on the region is pushed
+    below the aggregate into the scan.
     """
     present = [c for c in RECORD_COLUMNS if c in raw.columns]
     typed = raw.select([F.col(c).cast(RECORD_TYPES[c]).alias(c) for c in present])
-    deduped = typed.dropDuplicates(["record_id"])
+    keys = [c for c in ("record_id", "region") if c in present]
+    deduped = typed.dropDuplicates(keys)
     if "amount" in present:
         deduped = deduped.withColumn(
             "amount", F.when(F.isnan("amount"), F.lit(None)).otherwise(F.col("amount")))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from budgetscope.config import LATE_AFTER_DAYS
 from budgetscope.functions.expressions import exact_sum
 from budgetscope.operators.audits import delay_micros, MICROS_PER_DAY
-from budgetscope.operators.basket import classify
+from budgetscope.operators.basket import classify, prefix_lookup
 
 
 def household_totals(records: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def household_totals(records: DataFrame) -> DataFrame:
 
 def group_totals(records: DataFrame, rules: DataFrame) -> DataFrame:
     """Records and spending per (state, consumption group), raw basket."""
-    return classify(records, rules).groupBy("region", "group_name").agg(
+    return classify(records, prefix_lookup(rules)).groupBy("region", "group_name").agg(
         F.count(F.lit(1)).alias("records"), exact_sum("amount").alias("amount"))
 
 

@@ -46,8 +46,8 @@ class WelfareMerger:
                  summary: bool = False):
         self.spark = spark
         self.store = store_dir.rstrip("/")
-        self.rules = rules
-        self.excluded = excluded
+        self.prefixes = basket.prefix_lookup(rules)
+        self.codes = basket.code_lookup(excluded)
         self.config = config or AnalysisConfig()
         self.summary = summary
 
@@ -77,7 +77,7 @@ class WelfareMerger:
             .where(F.col("household_id").isNotNull()) \
             .select("household_id", "region").distinct()
         mine = so_far.join(touched, ["household_id", "region"], "left_semi")
-        tagged = basket.tag_baskets(basket.classify(mine, self.rules), self.excluded)
+        tagged = basket.tag_baskets(basket.classify(mine, self.prefixes), self.codes)
         fresh = hh.welfare_columns(hh.household_table(tagged, self.config.deflator))
         stored = latest_version(spark, self.welfare_path, before=batch_id)
         merged = fresh if stored is None else stored.join(
@@ -86,7 +86,7 @@ class WelfareMerger:
             .parquet(f"{self.welfare_path}/v={batch_id}")
         if self.summary:
             self._refresh_summary(batch_id, tagged_batch=basket.tag_baskets(
-                basket.classify(state, self.rules), self.excluded))
+                basket.classify(state, self.prefixes), self.codes))
 
     def _refresh_summary(self, batch_id: int, tagged_batch: DataFrame) -> None:
         spark = self.spark
