@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from budgetscope.config import REFINED, AnalysisConfig
 from budgetscope.functions.formatting import offset_label
-from budgetscope.operators import (basket, composition, distribution, households,
-                                   poverty, shares)
+from budgetscope.operators import (basket, bootstrap, composition, distribution,
+                                   households, poverty, proxy, shares)
 from budgetscope.operators.lookups import collect_small
 from budgetscope.operators.quantiles import approx_quantiles
 
@@ -231,6 +231,37 @@ class WelfareAnalysis:
             (F.count_if(F.col("real") <= F.col("line")) / n).alias("line_share"),
             (F.count_if(F.col("real") <= F.col("high")) / n).alias("high_share"))
 
+    # Sampling uncertainty of the line and headcounts -------------------
+
+    def bootstrap_estimates(self, replicates: int = 200, seed: int = 1) -> DataFrame:
+        """Per (region, basket, replicate): line and headcounts of a Poisson
+        bootstrap resample of the kept households (the trimming bounds are
+        those of the full sample)."""
+        bins = bootstrap.choose_bins(self.largest_group)
+        return bootstrap.replicate_estimates(self.kept, GROUP_KEYS, self.config.poverty_quantile,
+                                             replicates, seed, bins)
+
+    def line_bootstrap(self, replicates: int = 200, seed: int = 1,
+                       confidence: float = 0.95) -> DataFrame:
+        """Point estimate, bootstrap standard error and percentile interval of
+        the poverty line and of the real and nominal headcount rates."""
+        points = self.headcount_at_line.select(*GROUP_KEYS, "line", "real_pct", "nominal_pct")
+        return bootstrap.interval_summary(self.bootstrap_estimates(replicates, seed), points,
+                                          GROUP_KEYS, confidence)
+
+    # Poverty from budget shares ----------------------------------------
+
+    @cached_property
+    def proxy_fit(self) -> tuple[DataFrame, DataFrame]:
+        """(scored households, weights) of the share-based poverty model."""
+        groups = proxy.group_list(self.basket_groups.where(F.col("basket") == REFINED))
+        features = proxy.share_features(self.kept_refined, self.refined_line, groups)
+        return proxy.fit_and_score(features, groups)
+
+    @cached_property
+    def proxy_quality(self) -> DataFrame:
+        return proxy.quality(self.proxy_fit[0])
+
     # Shares ---------------------------------------------------------------
 
     @cached_property

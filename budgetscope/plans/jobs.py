@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from budgetscope.config import DEFAULT_REGION, AnalysisConfig
 from budgetscope.functions.formatting import format_amount, format_fixed, format_percent
-from budgetscope.operators import audits
+from budgetscope.operators import audits, basket, labels
 from budgetscope.plans.analysis import WelfareAnalysis
 from budgetscope.sources import tables
 
@@ -113,6 +113,19 @@ def poverty_line_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
                 "basket", "percentile", "value", "real_share")
 
 
+def poverty_line_bootstrap(spark: SparkSession, data_dir: str, replicates: int = 200,
+                           seed: int = 1, confidence: float = 0.95) -> DataFrame:
+    """Bootstrap confidence intervals of the line and headcount rates, per basket.
+
+    One row per basket and statistic (line, real_pct, nominal_pct) with the
+    full-sample estimate, the replicate mean, the standard error and the
+    percentile interval over ``replicates`` Poisson resamples of households.
+    """
+    summary = analysis(spark, data_dir).line_bootstrap(replicates, seed, confidence)
+    return _one(summary, "basket", "statistic", "estimate", "replicate_mean", "std_error",
+                "ci_low", "ci_high", "replicates")
+
+
 # Sensitivity ---------------------------------------------------------------
 
 SENSITIVITY = ("position", "offset", "label", "threshold", "real_pct", "nominal_pct", "diff_pp")
@@ -252,6 +265,46 @@ def item_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _one(analysis(spark, data_dir).item_catalogue, "item_code", "item_name")
 
 
+# Groups learnt from labels -----------------------------------------------------
+
+def item_group_from_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record whose code gives no group (null, not seven digits, or a
+    prefix no rule covers), with a group predicted from its label."""
+    prefixes = basket.prefix_lookup(tables.read_group_rules(spark, data_dir))
+    records = tables.read_records(spark, data_dir).select(
+        "record_id", "household_id", "region", "item_code", "item_name", "amount")
+    return labels.assign_groups_from_labels(records, prefixes)
+
+
+def item_group_label_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the label classifier on records with a rule group."""
+    prefixes = basket.prefix_lookup(tables.read_group_rules(spark, data_dir))
+    records = tables.read_records(spark, data_dir).select(
+        "record_id", "item_code", "item_name")
+    return labels.held_out_accuracy(records, prefixes)
+
+
+# Poverty from budget shares ---------------------------------------------------
+
+def poverty_proxy_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kept household's predicted probability of being poor from its
+    group budget shares, with its fold (train or held-out test)."""
+    scored, _ = analysis(spark, data_dir).proxy_fit
+    return _one(scored, "household_id", "fold", "poor", "probability", "predicted")
+
+
+def poverty_proxy_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, precision, recall and AUC of the share-based poverty model
+    on its training fold and on the held-out fold."""
+    return analysis(spark, data_dir).proxy_quality
+
+
+def poverty_proxy_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted coefficient of each group share and the intercept."""
+    _, weights = analysis(spark, data_dir).proxy_fit
+    return weights
+
+
 # Distributions ---------------------------------------------------------------
 
 def spending_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
