@@ -10,9 +10,10 @@ The classifier is a naive Bayes model over the distinct tokens of a label
 (binarised multinomial naive Bayes with add-one smoothing).  Everything is
 DataFrame work:
 
-* training counts are one aggregate over (token, group) with map-side
-  combining, so a token that occurs in most labels costs one shuffled row
-  per task;
+* training rows are first combined per distinct (label, group), so a label
+  carried by millions of records is tokenised once; token counts are one
+  aggregate over (token, group) with map-side combining, so a token that
+  occurs in most labels costs one shuffled row per task;
 * the model is one row per token with the log-probability of the token in
   every group, joined to labels on the token (broadcast only after a size
   check);
@@ -25,6 +26,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,16 +84,25 @@ class LabelModel:
     unseen_scores: list[float]  # log-likelihood of a token absent from a group
 
 
-def fit_label_model(train: DataFrame, label: str = "item_name",
-                    group: str = "group_name") -> LabelModel:
-    """Learn the token model from rows with a label and a known group."""
+def fit_label_model(train: DataFrame, label: str = "item_name", group: str = "group_name",
+                    weight: str | None = None) -> LabelModel:
+    """Learn the token model from rows with a label and a known group.
+
+    ``weight`` names a column counting how many records a row stands for
+    (rows already aggregated by label); without it every row is one record.
+    Rows are first combined per distinct (label, group), so each distinct
+    label is tokenised once however many records carry it.
+    """
+    w = F.col(weight) if weight else F.lit(1)
     docs = train.where(F.col(label).isNotNull() & F.col(group).isNotNull()) \
-        .select(F.col(group).alias("group"), label_tokens(label).alias("tokens"))
-    counts = docs.select("group", F.explode("tokens").alias("token")) \
-        .groupBy("token", "group").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(F.col(label).alias("_label"), F.col(group).alias("group")) \
+        .agg(F.sum(w).alias("_w"))
+    counts = docs.select("group", "_w", F.explode(label_tokens("_label")).alias("token")) \
+        .groupBy("token", "group").agg(F.sum("_w").alias("n")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     # One row per group: the rules name at most a few dozen groups.
     per_group = collect_small(
-        docs.groupBy("group").agg(F.count(F.lit(1)).alias("docs"))
+        docs.groupBy("group").agg(F.sum("_w").alias("docs"))
         .join(counts.groupBy("group").agg(F.sum("n").alias("tokens")), "group", "left"))
     vocabulary = counts.select("token").distinct().count()
     per_group = sorted(per_group, key=lambda r: r["group"])
@@ -170,21 +181,28 @@ def held_out_accuracy(records: DataFrame, prefixes: DataFrame, folds: int = 5,
     predicted, correct, accuracy (over all test records; a record with no
     known word counts as wrong).
     """
+    folds_of = [("record", "record_id"), ("item", "item_code")]
+    # Records combined per (label, group, folds): each distinct label is
+    # tokenised and scored once per split, weighted by its record count.
     coded = rule_groups(records, prefixes).where(
         F.col("rule_group").isNotNull() & F.col(label).isNotNull()) \
-        .select("record_id", "item_code", label, F.col("rule_group").alias("group_name"))
+        .groupBy(F.col(label), F.col("rule_group").alias("group_name"),
+                 *[F.pmod(F.xxhash64(F.col(key), F.lit(17)), F.lit(folds)).alias(f"_{split}")
+                   for split, key in folds_of]) \
+        .agg(F.count(F.lit(1)).alias("_w")).persist(StorageLevel.MEMORY_AND_DISK)
     results = []
-    for split, key in (("record", "record_id"), ("item", "item_code")):
-        fold = F.pmod(F.xxhash64(F.col(key), F.lit(17)), F.lit(folds))
-        held = fold == 0
-        model = fit_label_model(coded.where(~held), label)
+    for split, _ in folds_of:
+        held = F.col(f"_{split}") == 0
+        model = fit_label_model(coded.where(~held), label, weight="_w")
         test = coded.where(held)
         scored = score_labels(model, test.select(label), label)
         joined = join_small(test, scored, label, "left")
+        w = F.col("_w")
         results.append(joined.agg(
-            F.count(F.lit(1)).alias("test_records"),
-            F.count("predicted_group").alias("predicted"),
-            F.count_if(F.col("predicted_group") == F.col("group_name")).alias("correct"))
+            F.sum(w).alias("test_records"),
+            F.sum(F.when(F.col("predicted_group").isNotNull(), w).otherwise(0)).alias("predicted"),
+            F.sum(F.when(F.col("predicted_group") == F.col("group_name"), w).otherwise(0))
+            .alias("correct"))
             .select(F.lit(split).alias("split"), "*"))
     out = results[0].unionByName(results[1])
     return out.withColumn("accuracy", F.col("correct") / F.col("test_records"))
