@@ -72,13 +72,16 @@ def replicate_weight(keys: Sequence[str], household: str, replicate: Column,
                                     replicate, F.lit(seed)))
 
 
-def choose_bins(households: int) -> int:
-    """Bins that keep both passes small: about 4 x sqrt(n), at most 200,000.
+def choose_bins(households: int, replicates: int) -> int:
+    """Bins that keep both passes small.
 
-    Pass 1 shuffles up to replicates x bins rows per task; pass 2 sorts the
-    households of one bin, about 2.4 n / bins for log-normal spending.
+    Pass 1 holds up to replicates x bins partial sums per task, so bins stay
+    under a million / replicates; pass 2 sorts the households of one bin,
+    about 2.4 n / bins for log-normal spending, so bins grow as 4 x sqrt(n)
+    until that cap.
     """
-    return max(1, min(200_000, int(math.ceil(4 * math.sqrt(max(households, 1))))))
+    cap = max(1, 1_000_000 // max(replicates, 1))
+    return max(1, min(cap, int(math.ceil(4 * math.sqrt(max(households, 1))))))
 
 
 def _binned(kept: DataFrame, keys: list[str], bins: int) -> DataFrame:

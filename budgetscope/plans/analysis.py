@@ -237,7 +237,7 @@ class WelfareAnalysis:
         """Per (region, basket, replicate): line and headcounts of a Poisson
         bootstrap resample of the kept households (the trimming bounds are
         those of the full sample)."""
-        bins = bootstrap.choose_bins(self.largest_group)
+        bins = bootstrap.choose_bins(self.largest_group, replicates)
         return bootstrap.replicate_estimates(self.kept, GROUP_KEYS, self.config.poverty_quantile,
                                              replicates, seed, bins)
 

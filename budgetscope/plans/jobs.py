@@ -126,6 +126,14 @@ def poverty_line_bootstrap(spark: SparkSession, data_dir: str, replicates: int =
                 "ci_low", "ci_high", "replicates")
 
 
+def poverty_line_bootstrap_by_region(spark: SparkSession, data_dir: str,
+                                     replicates: int = 200, seed: int = 1,
+                                     confidence: float = 0.95) -> DataFrame:
+    """Bootstrap intervals of every state's line and headcount rates, each
+    state resampling its own kept households, in one job."""
+    return analysis(spark, data_dir, None).line_bootstrap(replicates, seed, confidence)
+
+
 # Sensitivity ---------------------------------------------------------------
 
 SENSITIVITY = ("position", "offset", "label", "threshold", "real_pct", "nominal_pct", "diff_pp")
