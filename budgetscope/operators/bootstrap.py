@@ -125,13 +125,12 @@ def replicate_lines(kept: DataFrame, keys: Sequence[str], quantile: float,
     ranks = cum.withColumn("frac", h - low_rank) \
         .withColumn("r0", low_rank.cast("bigint")) \
         .withColumn("r1", F.least(low_rank + F.lit(1), F.col("total") - F.lit(1)).cast("bigint"))
-    targets = ranks.select(*rep_keys, "bin", "start", "end", "total", "frac", "r0", "r1") \
-        .select(*rep_keys, "bin", "start", "total", "frac", F.explode(F.array(
-            F.struct(F.lit(0).alias("which"), F.col("r0").alias("rank"),
-                     F.col("end").alias("end")),
-            F.struct(F.lit(1).alias("which"), F.col("r1").alias("rank"),
-                     F.col("end").alias("end")))).alias("t")) \
-        .select(*rep_keys, "bin", "start", "total", "frac", "t.which", "t.rank", "t.end") \
+    # Each replicate's two wanted ranks, kept on the bin whose range holds them.
+    wanted = F.explode(F.array(
+        F.struct(F.lit(0).alias("which"), F.col("r0").alias("rank")),
+        F.struct(F.lit(1).alias("which"), F.col("r1").alias("rank")))).alias("t")
+    targets = ranks.select(*rep_keys, "bin", "start", "end", "total", "frac", wanted) \
+        .select(*rep_keys, "bin", "start", "end", "total", "frac", "t.which", "t.rank") \
         .where((F.col("rank") >= F.col("start")) & (F.col("rank") < F.col("end"))) \
         .drop("end").persist(StorageLevel.MEMORY_AND_DISK)
 
