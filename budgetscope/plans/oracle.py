@@ -454,6 +454,72 @@ GROUP BY item_code HAVING count(DISTINCT item_name) >= 2
 """)
 
 
+# Groups learnt from labels: naive Bayes over the distinct words of a label
+# (add-one smoothing), trained on records whose seven-digit code a rule
+# covers, applied to the other records.  Words are the label in lower case
+# with accents removed, split on anything but a-z and 0-9, two characters
+# or longer.
+ITEM_GROUP_FROM_LABEL_SQL = _sql("""
+, coded AS (
+  SELECT r.record_id, r.household_id, r.region, r.item_code, r.item_name, r.amount,
+         p.group_name AS rule_group
+  FROM records r LEFT JOIN prefixes p
+    ON r.item_code BETWEEN 1000000 AND 9999999
+   AND CAST(floor(r.item_code / 100000) AS BIGINT) = p.prefix
+),
+words AS (
+  SELECT label, list_distinct(list_filter(string_split(trim(regexp_replace(
+           translate(regexp_replace(lower(label), '\\p{M}+', '', 'g'),
+                     'áàâãäåéèêëíìîïóòôõöúùûüçñý', 'aaaaaaeeeeiiiiooooouuuucny'),
+           '[^a-z0-9]+', ' ', 'g')), ' '), lambda w: length(w) >= 2)) AS tokens
+  FROM (SELECT DISTINCT item_name AS label FROM coded WHERE item_name IS NOT NULL)
+),
+train AS (
+  SELECT t.rule_group AS g, w.tokens FROM coded t JOIN words w ON t.item_name = w.label
+  WHERE t.rule_group IS NOT NULL
+),
+token_counts AS (
+  SELECT token, g, count(*) AS n
+  FROM (SELECT unnest(tokens) AS token, g FROM train) GROUP BY token, g
+),
+vocab AS (SELECT count(DISTINCT token) AS v FROM token_counts),
+per_group AS (
+  SELECT d.g, d.docs, d.docs / sum(d.docs) OVER () AS prior,
+         coalesce(c.tokens, 0) + (SELECT v FROM vocab) AS denom
+  FROM (SELECT g, count(*) AS docs FROM train GROUP BY g) d
+  LEFT JOIN (SELECT g, sum(n) AS tokens FROM token_counts GROUP BY g) c USING (g)
+),
+unknown AS (SELECT * FROM coded WHERE rule_group IS NULL),
+label_tokens AS (
+  SELECT label, unnest(tokens) AS token FROM words
+  WHERE label IN (SELECT item_name FROM unknown)
+),
+known AS (SELECT DISTINCT token FROM token_counts),
+scores AS (
+  SELECT l.label, p.g,
+         ln(p.prior) + sum(ln((coalesce(c.n, 0) + 1) / p.denom)) AS score,
+         count(*) AS matched
+  FROM label_tokens l JOIN known k USING (token) CROSS JOIN per_group p
+  LEFT JOIN token_counts c ON c.token = l.token AND c.g = p.g
+  GROUP BY l.label, p.g, p.prior
+),
+best AS (
+  SELECT label, g, score, max(score) OVER (PARTITION BY label) AS top,
+         row_number() OVER (PARTITION BY label ORDER BY score DESC, g) AS pick
+  FROM scores
+),
+predicted AS (
+  SELECT label, arg_max(g, -pick) AS g, 1.0 / sum(exp(score - top)) AS confidence
+  FROM best GROUP BY label
+)
+SELECT u.record_id, u.household_id, u.region, u.item_code, u.item_name, u.amount,
+       coalesce(p.g, 'Outras Despesas') AS group_name,
+       CASE WHEN p.g IS NULL THEN 'default' ELSE 'label' END AS source,
+       p.confidence
+FROM unknown u LEFT JOIN predicted p ON u.item_name = p.label
+""", EVERY_STATE)
+
+
 def all_queries() -> dict[str, str]:
     """Query name to SQL, for every query stated here."""
     return {name[:-4].lower(): sql for name, sql in globals().items()
