@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from budgetscope.llm.pieces import Pieces, ranges, split_texts, text_blocks
 
-# Words and token pairs whose result a Python worker remembers.
-REMEMBERED_WORDS = 1 << 18
-REMEMBERED_PAIRS = 1 << 20
+# Words, their prefixes, and pairs of tokens whose result a Python worker remembers.
+REMEMBERED = 1 << 19
+REMEMBERED_PAIRS = 1 << 18
 
 
 def read_tokenizer(path: str) -> str:
@@ -55,7 +55,8 @@ class PrefixCounter:
         self.tokens = {t for t in self.tokens if len(t) < 3 or self._merged(t) == [t]}
         self.longest = max(map(len, self.tokens))
         self.apart = lru_cache(maxsize=REMEMBERED_PAIRS)(self._apart)
-        self.word = lru_cache(maxsize=REMEMBERED_WORDS)(self._word)
+        self.prefixes = {b"": (b"", 0)}  # of words: the last token and the count
+        self.words: dict[bytes, bytes] = {}
 
     def _merged(self, data: bytes) -> list[bytes]:
         parts = [data[i:i + 1] for i in range(len(data))]
@@ -70,25 +71,38 @@ class PrefixCounter:
         """Whether merging leaves these two neighbours as they are."""
         return self._merged(left + right) == [left, right]
 
-    def _word(self, word: bytes) -> tuple[int, ...]:
-        """The token count at the end of each character of a word."""
-        n, tokens, apart = len(word), self.tokens, self.apart
-        last, counts = [b""] * (n + 1), [0] * (n + 1)
+    def _word(self, word: bytes) -> bytes:
+        """The token count at the end of each character of a word, as packed 32-bit integers.
+
+        Words that begin alike share the results of their common prefixes.
+        """
+        if word in self.words:
+            return self.words[word]
+        if max(len(self.prefixes), len(self.words)) > REMEMBERED:
+            self.prefixes, self.words = {b"": (b"", 0)}, {}
+        n, prefixes, tokens, apart, counts = len(word), self.prefixes, self.tokens, self.apart, []
         for end in range(1, n + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = word[start:end]
-                if token in tokens and (not start or apart(last[start], token)):
-                    last[end], counts[end] = token, counts[start] + 1
-                    break
-        return tuple(counts[i] for i in range(1, n + 1) if i == n or word[i] & 0xC0 != 0x80)
+            found = prefixes.get(prefix := word[:end])
+            if found is None:
+                for start in range(max(0, end - self.longest), end):
+                    token = word[start:end]
+                    if token in tokens:
+                        last, count = prefixes[word[:start]]
+                        if not start or apart(last, token):
+                            prefixes[prefix] = found = token, count + 1
+                            break
+            if end == n or word[end] & 0xC0 != 0x80:
+                counts.append(found[1])
+        self.words[word] = packed = np.array(counts, np.int32).tobytes()
+        return packed
 
     def _plain(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Token counts at the end of each character of texts without special tokens."""
         for block in text_blocks(texts):
             pieces = split_texts(block)
-            known = [self.word(p) for p in pieces.distinct]
-            lengths = np.fromiter(map(len, known), np.int64, len(known))
-            flat = np.fromiter((c for counts in known for c in counts), np.int32, lengths.sum())
+            known = [self._word(p) for p in pieces.distinct]
+            lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
+            flat = np.frombuffer(b"".join(known), np.int32)
             taken, ends = lengths[pieces.index], np.cumsum(lengths)
             whole = flat[ends - 1][pieces.index] if len(known) else np.zeros(0, np.int32)
             before = np.cumsum(whole, dtype=np.int64) - whole
@@ -106,7 +120,7 @@ class PrefixCounter:
         """
         places = np.searchsorted(pieces.starts, pieces.gaps[:, 0])
         for (start, stop), place in zip(pieces.gaps.tolist(), places.tolist()):
-            counts[stop - 1] = before[place] + self.word(joined[start:stop].encode())[-1]
+            counts[stop - 1] = before[place] + np.frombuffer(self._word(joined[start:stop].encode()), np.int32)[-1]
         halves = [i for i, p in enumerate(pieces.distinct) if p in (b"'re", b"'ve", b"'ll")]
         for place in np.flatnonzero(np.isin(pieces.index, halves)).tolist() if halves else ():
             counts[pieces.starts[place] + 1] = before[place] + 2
