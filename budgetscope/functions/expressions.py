@@ -61,3 +61,8 @@ def safe_ratio(part: Column, whole: Column) -> Column:
 def headcount_pct(flag: Column) -> Column:
     """Percentage (0-100) of rows where ``flag`` holds, as an aggregate."""
     return F.lit(100.0) * F.avg(flag.cast("double"))
+
+
+def utc_date(timestamp: str) -> Column:
+    """The UTC date of a timestamp column, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / 86_400_000_000).cast("int"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from budgetscope.config import LATE_AFTER_DAYS
-from budgetscope.functions.expressions import exact_sum
+from budgetscope.functions.expressions import exact_sum, utc_date
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -58,7 +58,7 @@ def record_quality_audit(raw: DataFrame, records: DataFrame, rules: DataFrame,
 
 def late_record_audit(records: DataFrame, late_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Records, late records and the longest delay per state and collection month."""
-    month = F.to_date(F.date_trunc("month", "collected_at"))
+    month = F.trunc(utc_date("collected_at"), "month")
     return records.withColumn("month", month).groupBy("region", "month").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(is_late(late_days)).alias("late_records"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from budgetscope.functions.expressions import cents, from_cents, log_spending
+from budgetscope.operators.lookups import join_small
 
 HOUSEHOLD_KEYS = ("basket", "region", "household_id")
 
@@ -61,7 +62,7 @@ def household_matrix(households: DataFrame, groups: DataFrame) -> DataFrame:
     """
     group_lists = groups.groupBy("region", "basket").agg(
         F.array_sort(F.collect_set("group_name")).alias("_all"))
-    dense = households.join(group_lists, ["region", "basket"]) \
+    dense = join_small(households, group_lists, ["region", "basket"]) \
         .select("basket", "household_id", "region", "groups",
                 F.explode("_all").alias("group_name"))
     amount = F.coalesce(F.try_element_at(F.col("groups"), F.col("group_name")), F.lit(0))

@@ -157,6 +157,33 @@ class WelfareAnalysis:
             poverty.pct("real_count", "households").alias("real_pct"),
             poverty.pct("nominal_count", "households").alias("nominal_pct"))
 
+    @cached_property
+    def gap_indices(self) -> DataFrame:
+        """Headcount, depth and severity of poverty at each basket's own line.
+
+        A poor household's gap is its shortfall as a part of the line; the others'
+        is 0.  Both indices are null for a line of 0 or less.
+        """
+        poor = F.col("real") <= F.col("line")
+        gap = F.when(F.col("line") > 0, F.when(poor, (F.col("line") - F.col("real")) / F.col("line")).otherwise(0.0))
+        return self.kept.join(F.broadcast(self.lines.select(*GROUP_KEYS, "line")), GROUP_KEYS).groupBy(*GROUP_KEYS, "line").agg(
+            F.count(F.lit(1)).alias("households"), F.count_if(poor).alias("poor"), F.avg(poor.cast("double")).alias("headcount"),
+            F.avg(gap).alias("gap_index"), F.avg(gap * gap).alias("severity_index"),
+            F.avg(F.when(poor, F.col("line") - F.col("real"))).alias("mean_shortfall"))
+
+    @cached_property
+    def status_changes(self) -> DataFrame:
+        """Households by their status in the raw and in the refined basket, with their mean real spending in each."""
+        keys = ["region", "household_id"]
+        kept = self.kept.join(F.broadcast(self.lines.select(*GROUP_KEYS, "line")), GROUP_KEYS) \
+            .select(*GROUP_KEYS, "household_id", F.when(F.col("real") <= F.col("line"), "poor").otherwise("not_poor").alias("status"))
+        status = self.welfare.join(kept, [*GROUP_KEYS, "household_id"], "left") \
+            .select(*GROUP_KEYS, "household_id", "real", F.coalesce("status", F.lit("trimmed")).alias("status"))
+        of = lambda basket: [F.max(F.when(F.col("basket") == basket, F.col(c))).alias(f"{basket}_{c}") for c in ("status", "real")]
+        return status.groupBy(*keys).agg(*of("raw"), *of(REFINED)).where("raw_status is not null") \
+            .groupBy("region", "raw_status", F.coalesce(f"{REFINED}_status", F.lit("absent")).alias("refined_status")).agg(
+                F.count(F.lit(1)).alias("households"), F.avg("raw_real").alias("mean_raw_real"), F.avg(f"{REFINED}_real").alias("mean_refined_real"))
+
     @cached_property
     def percentiles(self) -> DataFrame:
         values = poverty.percentile_values(self.kept, self.config.percentile_markers,
@@ -304,8 +331,8 @@ class WelfareAnalysis:
     @cached_property
     def audit_counts(self) -> DataFrame:
         raw = self.record_counts.where(F.col("basket") == "raw") \
-            .select("region", F.col("records").alias("_raw"))
-        counts = self.record_counts.join(raw, "region", "left") \
+            .select("region", F.col("records").alias("_raw"), F.explode(F.array(F.lit("raw"), F.lit(REFINED))).alias("basket"))
+        counts = raw.join(self.record_counts, GROUP_KEYS, "left").withColumn("records", F.coalesce("records", F.lit(0))) \
             .join(self.household_counts, GROUP_KEYS, "left")
         removed = F.when(F.col("basket") == REFINED, F.col("_raw") - F.col("records")) \
             .otherwise(F.lit(0))

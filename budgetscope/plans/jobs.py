@@ -15,6 +15,7 @@ from budgetscope.config import DEFAULT_REGION, AnalysisConfig
 from budgetscope.functions.formatting import format_amount, format_fixed, format_percent
 from budgetscope.operators import audits, basket, labels
 from budgetscope.plans.analysis import WelfareAnalysis
+from budgetscope.session import fresh_shared_path
 from budgetscope.sources import tables
 
 
@@ -37,7 +38,11 @@ def _one(df: DataFrame, *cols: str) -> DataFrame:
 # Records and baskets --------------------------------------------------------
 
 def load_expenditure_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_records(spark, data_dir).select(*tables.RECORD_COLUMNS)
+    """Writes the clean records table to a new folder and reads it back, so a rerun
+    after a stop starts afresh and leaves the same rows."""
+    path = fresh_shared_path(spark, "records")
+    tables.read_records(spark, data_dir).select(*tables.RECORD_COLUMNS).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def region_records(spark: SparkSession, data_dir: str, region: int = DEFAULT_REGION) -> DataFrame:
@@ -389,6 +394,16 @@ def item_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.item_label_conflicts(tables.read_records(spark, data_dir))
 
 
+def poverty_gap_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis(spark, data_dir).gap_indices.select(
+        "basket", "line", "households", "poor", "headcount", "gap_index", "severity_index", "mean_shortfall")
+
+
+def poverty_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis(spark, data_dir).status_changes.select(
+        "raw_status", "refined_status", "households", "mean_raw_real", "mean_refined_real")
+
+
 # Reports and ingest ------------------------------------------------------------
 # These jobs write to folders below the session's shared checkpoint folder
 # (``spark.checkpoint.dir``) and return what they wrote.

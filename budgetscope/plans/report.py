@@ -1,19 +1,22 @@
 """Report writers: named result tables stored as Parquet datasets.
 
-A report is a folder with one dataset per table name.  Writing a report
-overwrites every one of its tables, each through Spark's commit protocol,
-so a rerun after a failure replaces all tables of the earlier attempt.
-Updating a report rewrites only the named tables; the others stay as they
-were, byte for byte.
+Each run writes its tables to a new folder inside the report's.  Once all are
+complete, a list of tables and their folders is added, and the newest list is
+the report.  So a rerun replaces the report whole, a run that stops half way
+leaves the earlier one as it was, and readers of that aren't disturbed.  An
+update lists its tables together with the others of the report, whose files stay.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from budgetscope.plans.analysis import WelfareAnalysis
+from budgetscope.streaming.welfare import latest_version
 
 WELFARE_TABLES = ("group_shares", "item_detail", "compare_baskets", "poverty_line",
                   "audit_counts", "line_sensitivity", "line_band", "band_extent",
@@ -29,23 +32,28 @@ REGIONAL_TABLES = ("basket_summary_by_region", "group_shares_by_region",
 COMPOSITION_TABLES = ("poor_group_composition", "poor_item_composition")
 
 
-def write_table(df: DataFrame, path: str, name: str, fmt: str = "parquet") -> str:
-    """Write (or replace) one named table of a report."""
-    target = f"{path.rstrip('/')}/{name}"
-    df.write.mode("overwrite").format(fmt).save(target)
-    return target
+def report_tables(spark: SparkSession, path: str) -> dict[str, str]:
+    """The folder of each table of the report at ``path``; empty before the first."""
+    lists = latest_version(spark, f"{path.rstrip('/')}/tables")
+    return {} if lists is None else {r["table_name"]: r["folder"] for r in lists.collect()}
 
 
 def write_report(spark: SparkSession, tables: Mapping[str, DataFrame], path: str,
-                 fmt: str = "parquet") -> DataFrame:
+                 fmt: str = "parquet", update: bool = False) -> DataFrame:
     """Write every table and return (table_name, row_count) of what was written.
 
-    Row counts are read back from the written datasets.
+    The report then consists of these tables; with ``update``, also of those
+    that it had under other names.  Row counts are read back from the written
+    datasets.
     """
-    counts = []
+    root, run = path.rstrip("/"), uuid.uuid4().hex
+    folders, counts = report_tables(spark, path) if update else {}, []
     for name, df in tables.items():
-        target = write_table(df, path, name, fmt)
-        counts.append((name, spark.read.format(fmt).load(target).count()))
+        folders[name] = f"{root}/run-{run}/{name}"
+        df.write.format(fmt).save(folders[name])
+        counts.append((name, spark.read.format(fmt).load(folders[name]).count()))
+    spark.createDataFrame(list(folders.items()), "table_name string, folder string").coalesce(1) \
+        .write.parquet(f"{root}/tables/v={time.time_ns()}")
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -129,6 +137,6 @@ def regional_welfare_report(spark: SparkSession, a: WelfareAnalysis, path: str)
 def poor_composition_update(spark: SparkSession, a: WelfareAnalysis, path: str) -> DataFrame:
     """Add or replace the two composition tables of the report at ``path``."""
     try:
-        return write_report(spark, composition_tables(a), path)
+        return write_report(spark, composition_tables(a), path, update=True)
     finally:
         a.release()

@@ -1,10 +1,10 @@
 """Streaming ingest of delivered expenditure records.
 
 Records are read from a folder of Parquet files as they land, in arrival
-order.  A re-delivered copy has the same record_id and the same received_at
-as its original, so deduplicating on (record_id, received_at) under a
-watermark on received_at keeps each record once while letting the state of
-old keys expire: state holds only the records of the last ``delay``.
+any order.  A copy may come long after its original, so the ids of all records
+stay in the stream's state, and no record is dropped for coming late.  For
+very long streams, keep that state on disk: set
+``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
 Progress lives in the checkpoint, and the Parquet file sink commits each
 micro-batch exactly once, so a restart neither loses nor repeats rows.
 """
@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from budgetscope.sources.tables import RECORD_COLUMNS, RECORD_TYPES
 
 RECORD_SCHEMA = T.StructType([T.StructField(c, RECORD_TYPES[c]) for c in RECORD_COLUMNS])
-DEFAULT_DELAY = "1 hour"
 
 
 def read_record_stream(spark: SparkSession, source_dir: str,
@@ -34,24 +33,21 @@ def read_record_stream(spark: SparkSession, source_dir: str,
     return reader.parquet(source_dir)
 
 
-def unique_records(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+def unique_records(stream: DataFrame) -> DataFrame:
     """Each record once across batches, NaN amounts as null."""
     typed = stream.select([F.col(c).cast(RECORD_TYPES[c]).alias(c) for c in RECORD_COLUMNS])
-    deduped = typed.withWatermark("received_at", delay) \
-        .dropDuplicates(["record_id", "received_at"])
-    return deduped.withColumn(
+    return typed.dropDuplicates(["record_id"]).withColumn(
         "amount", F.when(F.isnan("amount"), F.lit(None)).otherwise(F.col("amount")))
 
 
 def ingest_records(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                   files_per_trigger: int | None = None, delay: str = DEFAULT_DELAY,
-                   available_now: bool = True):
+                   files_per_trigger: int | None = None, available_now: bool = True):
     """Append newly arrived records to the Parquet records table.
 
     Returns the started query; with ``available_now`` it processes what has
     landed and stops.
     """
-    records = unique_records(read_record_stream(spark, source_dir, files_per_trigger), delay)
+    records = unique_records(read_record_stream(spark, source_dir, files_per_trigger))
     writer = records.writeStream.format("parquet").outputMode("append") \
         .option("path", table_dir).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer

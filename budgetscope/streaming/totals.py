@@ -2,9 +2,9 @@
 
 Each total is a streaming aggregate whose state holds one row per output
 key (household, state and group, or state and day).  Results are written in
-complete mode through ``foreachBatch``: every micro-batch replaces the
-stored table with the current totals, tagged by batch id, so a batch that
-runs again after a restart rewrites the same rows.
+complete mode through ``foreachBatch``: every micro-batch stores all current
+totals as a version of its own, so readers of an earlier one aren't disturbed,
+and a batch that runs again after a restart rewrites the same rows.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from budgetscope.config import LATE_AFTER_DAYS
-from budgetscope.functions.expressions import exact_sum
+from budgetscope.functions.expressions import exact_sum, utc_date
 from budgetscope.operators.audits import delay_micros, MICROS_PER_DAY
 from budgetscope.operators.basket import classify, prefix_lookup
+from budgetscope.streaming.welfare import latest_version
 
 
 def household_totals(records: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def daily_region_spend(records: DataFrame, late_days: int = LATE_AFTER_DAYS) ->
     """On-time records and spending per (state, collection day); late ones counted."""
     on_time = delay_micros() <= F.lit(late_days * MICROS_PER_DAY)
     dated = records.where(F.col("collected_at").isNotNull() & F.col("region").isNotNull()) \
-        .withColumn("day", F.to_date("collected_at")).withColumn("_on_time", on_time)
+        .withColumn("day", utc_date("collected_at")).withColumn("_on_time", on_time)
     return dated.groupBy("region", "day").agg(
         F.count_if("_on_time").alias("records"),
         F.coalesce(F.sum(F.when(F.col("_on_time"), F.round(F.col("amount") * 100).cast("bigint"))),
@@ -50,9 +51,9 @@ def daily_region_spend(records: DataFrame, late_days: int = LATE_AFTER_DAYS) ->
 
 def write_running(totals: DataFrame, table_dir: str, checkpoint_dir: str,
                   available_now: bool = True):
-    """Keep ``table_dir`` equal to the current totals after every batch."""
+    """Store the current totals after every batch as the newest version of ``table_dir``."""
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
+        batch.write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(replace) \
         .option("checkpointLocation", checkpoint_dir)
@@ -66,4 +67,4 @@ def run_running_total(spark: SparkSession, records: DataFrame,
     """Run a running total to the end of the available input and read it back."""
     query = write_running(build(records), table_dir, checkpoint_dir)
     query.awaitTermination()
-    return spark.read.parquet(table_dir)
+    return latest_version(spark, table_dir)

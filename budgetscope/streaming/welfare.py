@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from budgetscope.config import AnalysisConfig
 from budgetscope.operators import basket, households as hh
 from budgetscope.plans.analysis import WelfareAnalysis
-from budgetscope.streaming.records import DEFAULT_DELAY, read_record_stream, unique_records
+from budgetscope.session import path_exists
+from budgetscope.streaming.records import read_record_stream, unique_records
 
 WELFARE_COLUMNS = ("basket", "household_id", "region", "nominal", "real", "log_real")
 SUMMARY_COLUMNS = ("basket", "records", "households", "kept", "median_log", "mad", "lower",
@@ -25,11 +26,10 @@ SUMMARY_COLUMNS = ("basket", "records", "households", "kept", "median_log", "mad
 
 
 def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """Rows of the newest version (partition ``v``) of a versioned table."""
-    try:
-        versions = spark.read.parquet(path)
-    except Exception:
+    """Rows of the newest version (partition ``v``) of a versioned table; None before the first."""
+    if not path_exists(spark, path):
         return None
+    versions = spark.read.parquet(path)
     if before is not None:
         versions = versions.where(F.col("v") < before)
     newest = versions.agg(F.max("v")).first()[0]
@@ -96,8 +96,11 @@ class WelfareMerger:
             .groupBy("region", "basket").agg(F.sum("records").alias("records"))
         households = spark.read.parquet(f"{self.welfare_path}/v={batch_id}")
         analysis = WelfareAnalysis.from_households(households, counts, self.config)
-        analysis.basket_summary.select(*SUMMARY_COLUMNS).write.mode("overwrite") \
-            .parquet(self.summary_path)
+        try:
+            analysis.basket_summary.select(*SUMMARY_COLUMNS).write.mode("overwrite") \
+                .parquet(self.summary_path)
+        finally:
+            analysis.release()
 
     def welfare(self) -> DataFrame:
         return latest_version(self.spark, self.welfare_path)
@@ -109,11 +112,10 @@ class WelfareMerger:
 def run_welfare_merge(spark: SparkSession, source_dir: str, store_dir: str,
                       checkpoint_dir: str, rules: DataFrame, excluded: DataFrame,
                       config: AnalysisConfig | None = None, summary: bool = False,
-                      files_per_trigger: int | None = 1, delay: str = DEFAULT_DELAY,
-                      available_now: bool = True):
+                      files_per_trigger: int | None = 1, available_now: bool = True):
     """Start the merge stream; returns (query, merger)."""
     merger = WelfareMerger(spark, store_dir, rules, excluded, config, summary)
-    records = unique_records(read_record_stream(spark, source_dir, files_per_trigger), delay)
+    records = unique_records(read_record_stream(spark, source_dir, files_per_trigger))
     writer = records.writeStream.foreachBatch(merger).option("checkpointLocation",
                                                               checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
