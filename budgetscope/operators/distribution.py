@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from budgetscope.operators.lookups import join_small
@@ -23,7 +23,7 @@ from budgetscope.session import checkpoint_root
 GROUP_KEYS = ("region", "basket")
 
 
-def global_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+def global_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                      partitions: int | None = None) -> DataFrame:
     """Add ``position`` (1..n within each group of ``keys``) in ``order``.
 
@@ -140,19 +140,20 @@ def grid_x(point: F.Column, points: int) -> F.Column:
 def spending_density(kept: DataFrame, points: int, cut: float) -> DataFrame:
     """Exact Gaussian kernel density of real spending on the grid.
 
-    Each household adds its kernel to every grid point; the points are
-    generated inside the map stage and summed by partial aggregation, so
-    only ``points`` rows per partition and group are shuffled.
+    Each amount adds its kernel to every grid point, times the households that
+    spend it; the points are generated inside the map stage and summed by partial
+    aggregation, so only ``points`` rows per partition and group are shuffled.
     """
     grid = density_grid(kept, points, cut)
     norm = math.sqrt(2.0 * math.pi)
-    rows = kept.select(*GROUP_KEYS, "real").join(
+    amounts = kept.groupBy(*GROUP_KEYS, "real").agg(F.count(F.lit(1)).alias("_same"))
+    rows = amounts.join(
         F.broadcast(grid.select(*GROUP_KEYS, "n", "h", "x0", "x1", "step")), list(GROUP_KEYS)) \
         .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     x = grid_x(F.col("point"), points)
     u = (x - F.col("real")) / F.col("h")
     dens = rows.groupBy(*GROUP_KEYS, "point").agg(
-        F.sum(F.exp(F.lit(-0.5) * u * u)).alias("_k"),
+        F.sum(F.col("_same") * F.exp(F.lit(-0.5) * u * u)).alias("_k"),
         F.first("n").alias("n"), F.first("h").alias("h"),
         F.first("x0").alias("x0"), F.first("x1").alias("x1"), F.first("step").alias("step"))
     return dens.select(*GROUP_KEYS, F.col("point").cast("int").alias("point"),

@@ -24,8 +24,10 @@ DataFrame work:
 from __future__ import annotations
 
 import math
+import unicodedata
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,8 +40,6 @@ from budgetscope.operators.lookups import collect_small, join_small
 # letters they are folded to, position by position.
 ACCENTED = "áàâãäåéèêëíìîïóòôõöúùûüçñý"
 FOLDED = "aaaaaaeeeeiiiiooooouuuucny"
-# Shortest token that counts as a word.
-MIN_TOKEN_LENGTH = 2
 # Smallest and largest valid item codes (seven digits).
 FIRST_CODE = 1_000_000
 LAST_CODE = 9_999_999
@@ -57,7 +57,7 @@ def normalize_label(label: Column | str) -> Column:
 def label_tokens(label: Column | str) -> Column:
     """The distinct words of a label, in first-seen order."""
     words = F.split(normalize_label(label), " ")
-    return F.array_distinct(F.filter(words, lambda w: F.length(w) >= MIN_TOKEN_LENGTH))
+    return F.array_distinct(F.filter(words, lambda w: w != ""))
 
 
 def rule_groups(records: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -206,3 +206,38 @@ def held_out_accuracy(records: DataFrame, prefixes: DataFrame, folds: int = 5,
             .select(F.lit(split).alias("split"), "*"))
     out = results[0].unionByName(results[1])
     return out.withColumn("accuracy", F.col("correct") / F.col("test_records"))
+
+
+def reviewed_agreement(assigned: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per group named by reviewers: records reviewed into it and those that were assigned the same group.
+
+    Reviews without a group and reviews of records that aren't in ``assigned`` don't count.
+    """
+    named = reviews.where("group_name is not null").select("record_id", F.col("group_name").alias("reviewed_group"))
+    agreed = F.count_if(F.col("group_name") == F.col("reviewed_group"))
+    return assigned.select("record_id", "group_name").join(named, "record_id").groupBy("reviewed_group") \
+        .agg(F.count(F.lit(1)).alias("reviewed"), agreed.alias("agreed")) \
+        .select(F.col("reviewed_group").alias("group_name"), "reviewed", "agreed", (F.col("agreed") / F.col("reviewed")).alias("agreement"))
+
+
+def clean_label(label: Column | str) -> Column:
+    """Composed characters, lower case, no white space around; inner white space stays."""
+
+    @F.pandas_udf("string")
+    def cleaned(labels: pd.Series) -> pd.Series:
+        return labels.map(lambda t: unicodedata.normalize("NFC", t).strip().lower(), na_action="ignore")
+
+    return cleaned(label)
+
+
+def item_dictionary(records: DataFrame) -> DataFrame:
+    """The most frequent clean label of each item code (of equals the first), and how its records are spelt.
+
+    Records are counted by code and label first, so each spelling is cleaned once.
+    """
+    typed = records.where("item_code is not null and item_name is not null").groupBy("item_code", "item_name").agg(F.count(F.lit(1)).alias("n"))
+    clean = typed.select("item_code", "n", clean_label("item_name").alias("label")).where("label != ''") \
+        .groupBy("item_code", "label").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("spellings"))
+    first = F.min(F.struct((-F.col("n")).alias("order"), "label")).alias("first")
+    return clean.groupBy("item_code").agg(first, F.sum("n").alias("records"), F.count(F.lit(1)).alias("clean_labels"), F.sum("spellings").alias("spellings")) \
+        .select("item_code", "first.label", "records", (-F.col("first.order")).alias("label_records"), "clean_labels", "spellings")

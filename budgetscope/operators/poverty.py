@@ -12,14 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from budgetscope.operators.quantiles import approx_quantiles, exact_quantiles
+from budgetscope.operators.quantiles import exact_quantiles, near_quantiles
 
 GROUP_KEYS = ("region", "basket")
 
 
 def _quantiles(approximate: bool, size_bound: int | None):
     if approximate:
-        return approx_quantiles
+        return near_quantiles
     return lambda *a, **k: exact_quantiles(*a, size_bound=size_bound, **k)
 
 

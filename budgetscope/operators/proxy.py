@@ -19,9 +19,10 @@ from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from budgetscope.operators.distribution import global_positions
 from budgetscope.operators.lookups import collect_small
 
 # Households are split into this many folds; fold 0 is held out.
@@ -30,10 +31,6 @@ FOLDS = 5
 # not identified next to the intercept.
 REGULARIZATION = 1e-3
 MAX_ITERATIONS = 100
-# Probabilities are ranked in buckets of this width for the AUC; pairs in
-# one bucket count as ties (half), which bounds the error by the share of
-# such pairs while keeping at most 1 / width + 1 ranks per fold.
-AUC_BUCKET = 1e-5
 
 
 def share_features(kept_refined: DataFrame, line: DataFrame, groups: list[str]) -> DataFrame:
@@ -82,10 +79,9 @@ def quality(scored: DataFrame) -> DataFrame:
     """Per fold: households, poor share, accuracy, precision, recall and the
     area under the ROC curve.
 
-    The AUC is the Mann-Whitney statistic over the predicted probability
-    in buckets of ``AUC_BUCKET`` (pairs in one bucket count half).  The
-    ranks come from counts per bucket, so the running total runs over a
-    bounded number of rows per fold, not over its households.
+    The AUC is the Mann-Whitney statistic: the ranks of the poor among all
+    households by predicted probability, equal ones sharing their mean rank.
+    The ranks come from a distributed sort.
     """
     p, y = F.col("predicted"), F.col("poor")
     counts = scored.groupBy("fold").agg(
@@ -94,17 +90,13 @@ def quality(scored: DataFrame) -> DataFrame:
         F.count_if(p == y).alias("_correct"),
         F.count_if(p & y).alias("_tp"),
         F.count_if(p).alias("_pp"))
-    bucket = F.floor(F.col("probability") / F.lit(AUC_BUCKET)).alias("_bucket")
-    per_value = scored.groupBy("fold", bucket).agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if(y).alias("_npos"))
-    # Negatives below each value, summed per fold through a running total
-    # over distinct probabilities: the Mann-Whitney U of the positives.
-    below = Window.partitionBy("fold").orderBy("_bucket") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    neg = F.col("_n") - F.col("_npos")
-    u = per_value.withColumn("_neg_below", F.coalesce(F.sum(neg).over(below), F.lit(0))) \
-        .groupBy("fold").agg(F.sum(F.col("_npos") * (F.col("_neg_below") + neg / F.lit(2.0)))
-                             .alias("_u"))
+    ranked = global_positions(scored.select("fold", "probability", "household_id", "poor"),
+                              ["fold"], ["probability", "household_id"])
+    per_value = ranked.groupBy("fold", "probability").agg(
+        F.count_if(y).alias("_npos"), F.avg("position").alias("_rank"))
+    positives = F.sum("_npos")
+    u = per_value.groupBy("fold").agg(
+        (F.sum(F.col("_npos") * F.col("_rank")) - positives * (positives + 1) / 2).alias("_u"))
     out = counts.join(u, "fold")
     neg_total = F.col("households") - F.col("_pos")
     return out.select(

@@ -207,3 +207,16 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str,
         F.count(value).alias("n"),
         F.percentile_approx(F.col(value).cast("double"), list(probs), accuracy).alias("_q"))
     return agg.select(*keys, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
+
+
+def near_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
+                   names: Sequence[str], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """As approx_quantiles, but exact for groups of at most ``accuracy`` values.
+
+    In a small group a single rank is a large part of all, and an interpolated
+    quantile may lie between two values, where no sketch has one.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    sized = df.join(F.broadcast(counts), list(keys))
+    return sorted_quantiles(sized.where(F.col("_size") <= accuracy), keys, value, probs, names).unionByName(
+        approx_quantiles(sized.where(F.col("_size") > accuracy), keys, value, probs, names, accuracy))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from budgetscope.config import RAW, REFINED
 from budgetscope.functions.expressions import cents, from_cents
 from budgetscope.functions.formatting import round_half_even_binary
+from budgetscope.operators.distribution import global_positions
 
 GROUP_KEYS = ("region", "basket")
 
@@ -70,13 +71,17 @@ def item_shares(amounts: DataFrame) -> DataFrame:
 
 
 def item_detail(shares: DataFrame, ranked_groups: DataFrame) -> DataFrame:
-    """Item shares of ranked groups, with the group's rank and an item rank."""
+    """Item shares of ranked groups, with the group's rank and an item rank.
+
+    Free-text labels make the items of a group grow with the data, so they are
+    ranked by a distributed sort.
+    """
     joined = shares.join(ranked_groups.select(*GROUP_KEYS, "group_name", "group_rank"),
                          [*GROUP_KEYS, "group_name"])
-    order = Window.partitionBy(*GROUP_KEYS, "group_name") \
-        .orderBy(F.desc_nulls_last("share_pct"), "item_code", "item_name")
-    return joined.select(*GROUP_KEYS, "group_rank", "group_name",
-                         F.row_number().over(order).cast("int").alias("item_rank"),
+    ranked = global_positions(joined, [*GROUP_KEYS, "group_name"],
+                              [F.desc_nulls_last("share_pct"), "item_code", "item_name"])
+    return ranked.select(*GROUP_KEYS, "group_rank", "group_name",
+                         F.col("position").cast("int").alias("item_rank"),
                          "item_code", "item_name", "amount", "share_pct")
 
 

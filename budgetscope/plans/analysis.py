@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from budgetscope.config import REFINED, AnalysisConfig
+from budgetscope.functions.expressions import from_cents, log_spending
 from budgetscope.functions.formatting import offset_label
 from budgetscope.operators import (basket, bootstrap, composition, distribution,
-                                   households, poverty, proxy, shares)
+                                   households, population, poverty, proxy, shares)
 from budgetscope.operators.lookups import collect_small
 from budgetscope.operators.quantiles import approx_quantiles
 
@@ -382,6 +383,32 @@ class WelfareAnalysis:
         return composition.poor_item_composition(
             self.item_catalogue, self.poor_item_means, self.poor_group_composition)
 
+    # One excluded item back in the basket ------------------------------------
+
+    @cached_property
+    def exclusion_sensitivity(self) -> DataFrame:
+        """For each excluded code, the line and the poor if that item alone returned to the refined basket."""
+        codes = sorted(r["item_code"] for r in collect_small(self.codes))
+        real = from_cents("nominal_cents") / F.lit(float(self.config.deflator))
+        table = population.trial_baskets(self.classified, codes, REFINED) \
+            .withColumn("nominal", from_cents("nominal_cents")).withColumn("real", real).withColumn("log_real", log_spending("real"))
+        trial = WelfareAnalysis.from_households(self._persist(table), None, self.config)
+        kept = trial.kept.join(F.broadcast(trial.lines.select(*GROUP_KEYS, "line")), GROUP_KEYS)
+        self._persisted += trial._persisted
+        poor = kept.where(F.col("real") <= F.col("line")).select(*GROUP_KEYS, "household_id")
+        refined_poor = poor.where(F.col("basket") == REFINED).select("region", "household_id", F.lit(1).alias("both"))
+        # One row for each basket.
+        counts = poor.join(refined_poor, ["region", "household_id"], "left").groupBy("basket") \
+            .agg(F.count(F.lit(1)).alias("poor"), F.count("both").alias("both"))
+        baskets = kept.groupBy("basket").agg(F.first("line").alias("line"), F.count(F.lit(1)).alias("kept")).join(counts, "basket", "left")
+        refined = baskets.where(F.col("basket") == REFINED).select(F.max("line").alias("refined_line"), F.coalesce(F.max("poor"), F.lit(0)).alias("refined_poor"))
+        # The refined basket gives a single row, which goes beside each code.
+        rows = self.codes.withColumn("basket", F.col("item_code").cast("string")).join(F.broadcast(baskets), "basket", "left") \
+            .withColumn("_one", F.lit(1)).join(F.broadcast(refined.withColumn("_one", F.lit(1))), "_one")
+        both = F.coalesce("both", F.lit(0))
+        return rows.select("item_code", "refined_line", F.col("line").alias("trial_line"), F.coalesce("kept", F.lit(0)).alias("trial_kept"),
+                           (F.coalesce("poor", F.lit(0)) - both).alias("newly_poor"), (F.col("refined_poor") - both).alias("no_longer_poor"))
+
     # Distributions -------------------------------------------------------
 
     @cached_property

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from budgetscope.config import DEFAULT_REGION, AnalysisConfig
 from budgetscope.functions.formatting import format_amount, format_fixed, format_percent
-from budgetscope.operators import audits, basket, labels
+from budgetscope.operators import audits, basket, labels, population
 from budgetscope.plans.analysis import WelfareAnalysis
 from budgetscope.session import fresh_shared_path
 from budgetscope.sources import tables
@@ -404,6 +404,73 @@ def poverty_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         "raw_status", "refined_status", "households", "mean_raw_real", "mean_refined_real")
 
 
+# States and whole populations ----------------------------------------------------
+
+def engel_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the budget share of each group changes with household welfare."""
+    a = analysis(spark, data_dir)
+    return _one(population.engel_curves(a.kept, a.basket_groups),
+                "basket", "group_name", "households", "mean_share", "slope", "intercept", "elasticity")
+
+
+def inequality_between_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inequality of real spending within each state and between states."""
+    return population.inequality_between_regions(analysis(spark, data_dir, None).kept)
+
+
+def population_poverty_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poverty of every state's whole population, by survey weights."""
+    a = analysis(spark, data_dir, None)
+    weights = tables.read_table(spark, data_dir, "household_weights")
+    return population.population_poverty(population.attach_weights(a.kept, weights), a.lines)
+
+
+def population_group_shares_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget shares of every state's whole population, by survey weights."""
+    a = analysis(spark, data_dir, None)
+    weights = tables.read_table(spark, data_dir, "household_weights")
+    return population.population_group_shares(population.attach_weights(a.kept, weights), a.basket_groups)
+
+
+def exclusion_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each excluded item would move the line if it returned to the basket."""
+    return analysis(spark, data_dir).exclusion_sensitivity
+
+
+def item_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean label for each item code."""
+    return labels.item_dictionary(tables.read_records(spark, data_dir))
+
+
+def item_group_from_label_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often reviewers agree with the groups learnt from labels."""
+    return labels.reviewed_agreement(item_group_from_label(spark, data_dir), tables.read_table(spark, data_dir, "reviewed_groups"))
+
+
+def integrated_survey_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state's headline statistics over delivered and uploaded records together.
+
+    The joint records table names each record's source.  It and the quarantined
+    upload lines replace those of the run before as one.
+    """
+    from budgetscope.plans import report
+    from budgetscope.session import shared_path
+    from budgetscope.sources import uploads
+    columns = ["record_id", "household_id", "region", "item_code", "item_name", "amount"]
+    lines = uploads.read_upload_lines(spark, tables.table_path(data_dir, "survey_upload_lines"))
+    accepted, quarantine, _ = uploads.parse_upload_lines(lines)
+    joint = tables.read_records(spark, data_dir).select(F.lit("delivery").alias("source"), *columns).unionByName(
+        accepted.select(F.lit("upload").alias("source"), F.lit(None).cast("bigint").alias("record_id"), *columns[1:]))
+    path = shared_path(spark, "ingest", "integrated_survey")
+    report.write_report(spark, {"records": joint, "quarantine": quarantine}, path)
+    records = spark.read.parquet(report.report_tables(spark, path)["records"])
+    over = lambda rows: WelfareAnalysis(rows, tables.read_group_rules(spark, data_dir), tables.read_excluded_codes(spark, data_dir),
+                                        config=AnalysisConfig(region=None))
+    uploaded = over(records.where("source = 'upload'")).record_counts.withColumnRenamed("records", "uploaded")
+    return over(records).basket_summary.join(uploaded, ["region", "basket"], "left").select(
+        "region", "basket", F.coalesce("uploaded", F.lit(0)).alias("uploaded_records"), "records", "households", "kept", "line", "real_poor")
+
+
 # Reports and ingest ------------------------------------------------------------
 # These jobs write to folders below the session's shared checkpoint folder
 # (``spark.checkpoint.dir``) and return what they wrote.

@@ -471,7 +471,7 @@ words AS (
   SELECT label, list_distinct(list_filter(string_split(trim(regexp_replace(
            translate(regexp_replace(lower(label), '\\p{M}+', '', 'g'),
                      'áàâãäåéèêëíìîïóòôõöúùûüçñý', 'aaaaaaeeeeiiiiooooouuuucny'),
-           '[^a-z0-9]+', ' ', 'g')), ' '), lambda w: length(w) >= 2)) AS tokens
+           '[^a-z0-9]+', ' ', 'g')), ' '), lambda w: w != '')) AS tokens
   FROM (SELECT DISTINCT item_name AS label FROM coded WHERE item_name IS NOT NULL)
 ),
 train AS (

@@ -25,7 +25,7 @@ def test_normalize_label_folds_spellings(spark):
     got = {r[0] for r in df.select(labels.normalize_label("item_name")).collect()}
     assert got == {"feijao preto"}
     toks = df.select(labels.label_tokens(F.lit("a pão pão de  queijo"))).first()[0]
-    assert toks == ["pao", "de", "queijo"]
+    assert toks == ["a", "pao", "de", "queijo"]
 
 
 def _coded_rows():
