@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from budgetscope.llm.pieces import Pieces, ranges, split_texts, text_blocks
 
-# Words, their prefixes, and pairs of tokens whose result a Python worker remembers.
+# Prefixes of words and pairs of tokens whose result a Python worker remembers.
 REMEMBERED = 1 << 19
 REMEMBERED_PAIRS = 1 << 18
 
@@ -52,48 +52,72 @@ class PrefixCounter:
         pairs = (m.split(" ") if isinstance(m, str) else m for m in loaded["model"]["merges"])
         self.merges = {(as_bytes(a), as_bytes(b)): rank for rank, (a, b) in enumerate(pairs)}
         self.tokens = {bytes([b]) for b in range(256)} | {a + b for a, b in self.merges}
-        self.tokens = {t for t in self.tokens if len(t) < 3 or self._merged(t) == [t]}
+        # Each token that merging arrives at, with the merge that makes it: its rank and both parts.
+        self.made = {t: (-1, t, t) for t in self.tokens if len(t) == 1}
+        for token in self.tokens - self.made.keys():
+            if (made := self._last_merge(token)) is not None:
+                self.made[token] = made
+        self.tokens = set(self.made)
         self.longest = max(map(len, self.tokens))
         self.apart = lru_cache(maxsize=REMEMBERED_PAIRS)(self._apart)
-        self.prefixes = {b"": (b"", 0)}  # of words: the last token and the count
-        self.words: dict[bytes, bytes] = {}
+        # Of words: the last token, the count, and the counts at the end of each character.
+        self.prefixes = {b"": (b"", 0, b"")}
 
-    def _merged(self, data: bytes) -> list[bytes]:
+    def _last_merge(self, data: bytes) -> tuple[int, bytes, bytes] | None:
+        """The merge that turns these bytes into one token; None if they stay several."""
         parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+        while True:
             rank, at = min((self.merges.get((parts[i], parts[i + 1]), 1 << 60), i) for i in range(len(parts) - 1))
             if rank == 1 << 60:
-                break
+                return None
+            if len(parts) == 2:
+                return rank, parts[0], parts[1]
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
 
     def _apart(self, left: bytes, right: bytes) -> bool:
-        """Whether merging leaves these two neighbours as they are."""
-        return self._merged(left + right) == [left, right]
+        """Whether merging leaves these two neighbours as they are.
+
+        Their merges are taken back, the latest first.  The parts that meet then
+        stood side by side until that merge, and had to have none of a lower rank.
+        Of merges of equal rank, the left one comes first.
+        """
+        merges, made, before = self.merges, self.made, 1 << 60
+        while True:
+            if merges.get((left, right), 1 << 60) < before:
+                return False
+            left_rank, _, end = made[left]
+            right_rank, start, _ = made[right]
+            if left_rank > right_rank:
+                left, before = end, left_rank
+            elif right_rank >= 0:
+                right, before = start, right_rank + 1
+            else:
+                return True
 
     def _word(self, word: bytes) -> bytes:
         """The token count at the end of each character of a word, as packed 32-bit integers.
 
         Words that begin alike share the results of their common prefixes.
         """
-        if word in self.words:
-            return self.words[word]
-        if max(len(self.prefixes), len(self.words)) > REMEMBERED:
-            self.prefixes, self.words = {b"": (b"", 0)}, {}
-        n, prefixes, tokens, apart, counts = len(word), self.prefixes, self.tokens, self.apart, []
-        for end in range(1, n + 1):
-            found = prefixes.get(prefix := word[:end])
-            if found is None:
-                for start in range(max(0, end - self.longest), end):
-                    token = word[start:end]
-                    if token in tokens:
-                        last, count = prefixes[word[:start]]
-                        if not start or apart(last, token):
-                            prefixes[prefix] = found = token, count + 1
-                            break
+        prefixes, n = self.prefixes, len(word)
+        if word in prefixes:
+            return prefixes[word][2]
+        if len(prefixes) > REMEMBERED:
+            self.prefixes = prefixes = {b"": (b"", 0, b"")}
+        known = n - 1
+        while word[:known] not in prefixes:
+            known -= 1
+        packed, tokens, apart, longest = prefixes[word[:known]][2], self.tokens, self.apart, self.longest
+        for end in range(known + 1, n + 1):
+            for start in range(end - longest if end > longest else 0, end):
+                token = word[start:end]
+                if token in tokens:
+                    last, count, _ = prefixes[word[:start]]
+                    if not start or apart(last, token):
+                        break
             if end == n or word[end] & 0xC0 != 0x80:
-                counts.append(found[1])
-        self.words[word] = packed = np.array(counts, np.int32).tobytes()
+                packed += (count + 1).to_bytes(4, "little")
+            prefixes[word[:end]] = token, count + 1, packed
         return packed
 
     def _plain(self, texts: list[str]) -> Iterator[np.ndarray]:
