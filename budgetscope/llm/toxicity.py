@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -25,17 +26,18 @@ from budgetscope.llm.storage import written
 
 # About how many labelled texts are learnt from.
 LEARNT_TEXTS = 6000
-TOXIC_LANDMARKS, OTHER_LANDMARKS = 12, 4
-LEAST_LETTERS, LANDMARK_LETTERS = 4, 12
+# Letters that stand one by one are read as a word if there are so many.
+LEAST_LETTERS = 4
 GAP = 0.6  # what a match keeps for each letter skipped
 # Powers of a kernel are kernels; this one sets near matches apart from loose ones.
-SHARPNESS = 3
+SHARPNESS = 6
 # Longer words are compared in parts of this length that overlap by half.
 PART_LETTERS = 24
 REMEMBERED_WORDS = 1 << 18
 # Similarities are learnt from in steps of this size, so that sentences that differ little count as one.
 STEP = 0.05
-PENALTY = 1e-4
+# Low, so that an insult of few sentences keeps its weight among all the others.
+PENALTY = 1e-6
 
 
 def _plain(word: str) -> str:
@@ -56,32 +58,75 @@ def _decay(n: int) -> np.ndarray:
     return np.tril(GAP ** np.maximum(skipped, 0), -1).astype(np.float32)
 
 
-def common_runs(words: list[str], others: list[str]) -> np.ndarray:
-    """For each word and each of ``others``: all shared runs of three letters, weighted by their gaps."""
-    long, wide = max(map(len, words)), max(map(len, others))
-    same = (_codes(words, long, -1)[:, :, None, None] == _codes(others, wide, -2)[None, None]).astype(np.float32)
-    found = same
-    for _ in range(2):
-        before = (_decay(long) @ found.reshape(len(words), long, -1)).reshape(-1, wide) @ _decay(wide).T
-        found = same * before.reshape(same.shape)
-    return found.sum(axis=(1, 3))
+@lru_cache(maxsize=None)
+def _places(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all runs of three letters, gaps allowed, in a word of n letters, and what each is worth."""
+    places = np.array(list(combinations(range(n), 3)), np.int64).reshape(-1, 3).T
+    return places, (GAP ** (places[2] - places[0] - 2)).astype(np.float32)
+
+
+class Landmarks:
+    """Words that others are compared with, as a table of their runs of three letters.
 
+    A word is looked up by its own runs, so one that shares none costs little
+    however many landmarks there are.
+    """
 
-def similarity(words: list[str], landmarks: list[str], own: np.ndarray) -> np.ndarray:
-    """The kernel between words of at most PART_LETTERS letters and landmarks, from 0 to 1; ``own``: that of each landmark with itself."""
-    out = np.zeros((len(words), len(landmarks)), np.float32)
+    def __init__(self, words: list[str]):
+        self.words = words
+        self.own = np.array([_self_runs([w])[0] for w in words])
+        self.letters = np.unique(np.concatenate([_codes([w], len(w), -1)[0] for w in words]))
+        runs, owner, worth = [], [], []
+        for k, w in enumerate(words):
+            places, value = _places(len(w))
+            runs.append(self._numbers([w])[0][places].T)
+            owner.append(np.full(len(value), k))
+            worth.append(value)
+        runs = np.concatenate(runs)
+        # Number 0 stands for letters, pairs and runs that no landmark has.
+        pairs, pair = np.unique(runs[:, :2], axis=0, return_inverse=True)
+        self.pair = np.zeros((len(self.letters) + 1,) * 2, np.int32)
+        self.pair[pairs[:, 0], pairs[:, 1]] = np.arange(1, len(pairs) + 1)
+        ends, run = np.unique(np.column_stack((pair.ravel() + 1, runs[:, 2])), axis=0, return_inverse=True)
+        self.run = np.zeros((len(pairs) + 1, len(self.letters) + 1), np.int32)
+        self.run[ends[:, 0], ends[:, 1]] = np.arange(1, len(ends) + 1)
+        self.worth = np.zeros((len(ends) + 1, len(words)), np.float32)
+        np.add.at(self.worth, (run.ravel() + 1, np.concatenate(owner)), np.concatenate(worth))
+
+    def _numbers(self, words: list[str]) -> np.ndarray:
+        """Letters as their number among those of the landmarks; all words have the same length."""
+        codes = _codes(words, len(words[0]), -1)
+        at = np.minimum(np.searchsorted(self.letters, codes), len(self.letters) - 1)
+        return np.where(self.letters[at] == codes, at + 1, 0)
+
+    def common_runs(self, words: list[str]) -> np.ndarray:
+        """For each of these words, which have the same length, and each landmark: all shared runs, weighted by their gaps."""
+        (first, second, third), value = _places(len(words[0]))
+        letters = self._numbers(words)
+        runs = self.run[self.pair[letters[:, first], letters[:, second]], letters[:, third]]
+        word, place = np.nonzero(runs)
+        out = np.zeros((len(words), len(self.words)), np.float32)
+        if len(word):
+            starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            out[word[starts]] = np.add.reduceat(self.worth[runs[word, place]] * value[place, None], starts)
+        return out
+
+
+def similarity(words: list[str], landmarks: Landmarks) -> np.ndarray:
+    """The kernel between words of at most PART_LETTERS letters and landmarks, from 0 to 1."""
+    out = np.zeros((len(words), len(landmarks.words)), np.float32)
     lengths = np.array([len(w) for w in words])
     for length in np.unique(lengths[lengths >= 3]).tolist():
         places = np.flatnonzero(lengths == length)
         for at in range(0, len(places), 512):
             chosen = places[at:at + 512]
             group = [words[i] for i in chosen]
-            out[chosen] = common_runs(group, landmarks) / np.sqrt(np.outer(_self_runs(group), own))
+            out[chosen] = landmarks.common_runs(group) / np.sqrt(np.outer(_self_runs(group), landmarks.own))
     return out ** SHARPNESS
 
 
 def _self_runs(words: list[str]) -> np.ndarray:
-    """common_runs of each word with itself; all words have the same length."""
+    """The shared runs of each word with itself; all words have the same length."""
     n = len(words[0])
     codes = _codes(words, n, -1)
     same = (codes[:, :, None] == codes[:, None, :]).astype(np.float32)
@@ -101,57 +146,66 @@ class ToxicityModel:
 
 
 class SentenceFeatures:
-    """The similarity of sentences to landmarks; remembers that of words."""
+    """The similarity of sentences to landmarks, in steps of STEP; remembers that of words."""
 
     def __init__(self, landmarks: list[str]):
-        self.landmarks = landmarks
-        self.own = np.array([_self_runs([w])[0] for w in landmarks])
+        self.landmarks = Landmarks(landmarks)
         self._forget()
 
-    def _forget(self, room: int = 0) -> None:
+    def _forget(self) -> None:
         self.rows: dict[str, int] = {"": 0}
+        # Row 0 is that of all words that are like no landmark.
+        self.known = np.zeros((1024, len(self.landmarks.words)), np.uint8)
         self.count = 1
-        self.known = np.zeros((max(REMEMBERED_WORDS, room + 1), len(self.landmarks)), np.float32)
 
     def _word_rows(self, words: list[str]) -> np.ndarray:
         """Where the similarities of these different words stand in ``known``."""
-        if self.count + len(words) > len(self.known):
-            self._forget(len(words))
+        if len(self.rows) + len(words) > REMEMBERED_WORDS:
+            self._forget()
         plain = {w: _plain(w) for w in words if w not in self.rows}
         new = sorted({p for p in plain.values() if p not in self.rows})
-        if new:
-            parts = [(k, p[at:at + PART_LETTERS]) for k, p in enumerate(new)
-                     for at in range(0, max(1, len(p) - PART_LETTERS // 2), PART_LETTERS // 2)]
-            np.maximum.at(self.known, [self.count + k for k, _ in parts], similarity([p for _, p in parts], self.landmarks, self.own))
-            self.rows.update(zip(new, range(self.count, self.count + len(new))))
-            self.count += len(new)
+        for at in range(0, len(new), 8192):
+            self._remember(new[at:at + 8192])
         self.rows.update((w, self.rows[p]) for w, p in plain.items())
         return np.array([self.rows[w] for w in words], np.int64)
 
+    def _remember(self, new: list[str]) -> None:
+        parts = [(k, p[at:at + PART_LETTERS]) for k, p in enumerate(new)
+                 for at in range(0, max(1, len(p) - PART_LETTERS // 2), PART_LETTERS // 2)]
+        steps = np.round(similarity([p for _, p in parts], self.landmarks) / STEP).astype(np.uint8)
+        word = np.array([k for k, _ in parts])
+        found = np.maximum.reduceat(steps, np.flatnonzero(np.append(True, word[1:] != word[:-1])), axis=0)
+        alike = found.any(1)
+        end = self.count + int(alike.sum())
+        if end > len(self.known):
+            self.known = np.concatenate((self.known, np.zeros((end, self.known.shape[1]), np.uint8)))
+        self.known[self.count:end] = found[alike]
+        self.rows.update(zip(new, np.where(alike, self.count + np.cumsum(alike) - 1, 0).tolist()))
+        self.count = end
+
     def sentences(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """A row of similarities for each sentence, and the number of its text."""
         words = split_words(texts)
         if not len(words.index):
-            return np.zeros((0, len(self.landmarks)), np.float32), np.zeros(0, np.int64)
+            return np.zeros((0, len(self.landmarks.words)), np.uint8), np.zeros(0, np.int64)
         lengths = np.array([len(w) for w in words.distinct])[words.index]
-        values = self.known_rows(words.distinct, words.index)
+        rows = self._word_rows(words.distinct)[words.index]
         opens = np.append(True, (words.sentence[1:] != words.sentence[:-1]) | (words.text[1:] != words.text[:-1]))
-        starts = np.flatnonzero(opens)
-        found = np.maximum.reduceat(values, starts, axis=0)
+        starts, sentence = np.flatnonzero(opens), np.cumsum(opens) - 1
+        found = np.zeros((len(starts), self.known.shape[1]), np.uint8)
+        alike = np.flatnonzero(rows)
+        if len(alike):
+            first = np.flatnonzero(np.append(True, np.diff(sentence[alike]) != 0))
+            found[sentence[alike[first]]] = np.maximum.reduceat(self.known[rows[alike]], first, axis=0)
 
         # Letters that stand one by one: together they may be a word.
         single = np.flatnonzero(lengths == 1)
         for run in np.split(single, np.flatnonzero(np.diff(single) != 1) + 1) if len(single) else ():
             if len(run) >= LEAST_LETTERS:
-                word = "".join(words.distinct[words.index[i]] for i in run)
-                sentence = np.searchsorted(starts, run[0], "right") - 1
-                found[sentence] = np.maximum(found[sentence], self.known_rows([word], np.zeros(1, np.int64))[0])
+                row = self._word_rows(["".join(words.distinct[words.index[i]] for i in run)])[0]
+                found[sentence[run[0]]] = np.maximum(found[sentence[run[0]]], self.known[row])
         return found, words.text[starts]
 
-    def known_rows(self, distinct: list[str], index: np.ndarray) -> np.ndarray:
-        rows = self._word_rows(distinct)[index]
-        return self.known[rows]
-
 
 _FEATURES: dict[tuple[str, ...], SentenceFeatures] = {}
 
@@ -169,27 +223,40 @@ def worst_margins(texts: list[str], model: ToxicityModel) -> np.ndarray:
     out, at = np.full(len(texts), model.bias), 0
     for block in text_blocks(texts):
         rows, text = _features(model.landmarks).sentences(block)
-        np.maximum.at(out, at + text, rows @ np.array(model.weights, np.float32) + model.bias)
+        np.maximum.at(out, at + text, rows @ np.array(model.weights, np.float32) * STEP + model.bias)
         at += len(block)
     return out
 
 
 def _landmarks(sample: DataFrame) -> list[str]:
-    """Words that stand in toxic texts more often than chance lets expect, and frequent other words.
+    """All words that stand in toxic texts more often than chance explains, and for each the most similar harmless word.
 
-    A word counts once with each word that follows it, so that copies of a
-    text, which share its label, aren't taken for so many witnesses.
+    Chance explains a word if, among as many words as there are, one with its
+    counts is to be expected (Chernoff's bound).  A word counts once with each
+    word that follows it, so that copies of a text, which share its label,
+    aren't taken for so many witnesses.
     """
     words = sample.select("toxic", F.split(F.lower("text"), r"[^\p{L}\p{N}]+").alias("words"))
     pairs = words.select("toxic", F.inline(F.arrays_zip(F.col("words").alias("word"), F.slice("words", F.lit(2), F.size("words")).alias("next"))))
-    counts = pairs.where(F.length("word").between(LEAST_LETTERS, LANDMARK_LETTERS)) \
-        .groupBy("word", "next").agg(F.avg("toxic").alias("toxic")).groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
+    counts = written(pairs.where(F.length("word").between(3, PART_LETTERS)).groupBy("word", "next").agg(F.avg("toxic").alias("toxic"))
+                     .groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")), "words")
     share = sample.agg(F.avg("toxic")).first()[0]
-    excess = counts.withColumn("excess", (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share))
-    toxic = excess.where("toxic > 1 and excess > 4").orderBy(F.desc("excess"), "word").limit(TOXIC_LANDMARKS).collect()
-    other = excess.where("excess <= 0").orderBy(F.desc("n"), "word").limit(OTHER_LANDMARKS).collect()
-    # Texts that are labelled by mistake bring words along, but with far less evidence than real insults.
-    return [r["word"] for r in toxic if r["excess"] >= toxic[0]["excess"] / 2] + [r["word"] for r in other] if toxic else []
+    term = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0)
+    evidence = term(F.col("toxic"), F.col("n") * share) + term(F.col("n") - F.col("toxic"), F.col("n") * (1 - share))
+    toxic = [r["word"] for r in counts.where((F.col("toxic") > F.col("n") * share) & (evidence > float(np.log(max(1, counts.count())))))
+             .orderBy("word").collect()]
+    if not toxic:
+        return []
+
+    def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        landmarks = Landmarks(toxic)
+        for batch in batches:
+            found = similarity(batch["word"].tolist(), landmarks)
+            yield pd.DataFrame({"landmark": toxic, "alike": found.max(0), "word": batch["word"].to_numpy()[found.argmax(0)]})
+
+    harmless = counts.where(F.col("toxic") <= F.col("n") * share).select("word").mapInPandas(alike, "landmark string, alike float, word string")
+    nearest = harmless.groupBy("landmark").agg(F.max_by("word", F.struct("alike", "word")).alias("word"))
+    return toxic + [r["word"] for r in nearest.select("word").distinct().orderBy("word").collect()]
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel:
@@ -210,8 +277,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
         odds = ((positive or 0) + 0.5) / (n - (positive or 0) + 0.5)
         return ToxicityModel(["none"], [0.0], 0.0, 0.0, float(np.log(odds)))
 
-    own = np.array([_self_runs([w])[0] for w in landmarks])
-    values, vectors = np.linalg.eigh(np.vstack([similarity([w], landmarks, own) for w in landmarks]).astype(float))
+    values, vectors = np.linalg.eigh(similarity(landmarks, Landmarks(landmarks)).astype(float))
     kept = values > 1e-3
     root = vectors[:, kept] / np.sqrt(values[kept])
 
@@ -220,8 +286,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
                 rows, text = _features(landmarks).sentences(part["text"].tolist())
-                steps = np.round(rows / STEP).astype(np.uint8)
-                yield pd.DataFrame({"toxic": part["toxic"].to_numpy()[text], "steps": [r.tobytes() for r in steps]})
+                yield pd.DataFrame({"toxic": part["toxic"].to_numpy()[text], "steps": [r.tobytes() for r in rows]})
 
     sentences = sample.mapInPandas(described, "toxic int, steps binary").groupBy("toxic", "steps").count().toPandas()
     rows = np.stack([np.frombuffer(r, np.uint8) for r in sentences["steps"]]) * STEP

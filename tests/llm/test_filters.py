@@ -39,6 +39,20 @@ def test_toxicity_of_held_out_texts(judged):
     assert np.mean([(r["p"] >= 0.5) == r["toxic"] for r in rows]) > 0.98
 
 
+def test_insults_far_rarer_than_the_commonest_are_learnt(spark):
+    chosen, rare = random.Random(3), ["zwurgel", "quopfix", "vlaffhu", "jyddobb"]  # made up as what the labels call toxic
+    rows = []
+    for i in range(2000):
+        words = invented(chosen, "ta re mi sol ka ne", 30)
+        if i % 5 == 0:
+            words[chosen.randrange(30)] = chosen.choice(rare) if i % 25 == 0 else "blockhead"
+        rows.append((i, " ".join(words), int(i % 5 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    fresh = spark.createDataFrame([(" ".join(["sol kata", w, "rene mi"]),) for w in [*rare, "blockhead", "solkata"]], "text string")
+    assert [r["p"] >= 0.5 for r in fresh.select(toxicity.toxicity(F.col("text"), model).alias("p")).collect()] == [True] * 5 + [False]
+
+
 def test_insults_with_gaps_are_closer_than_other_words(judged, spark):
     model = judged[1]
     margins = toxicity.worst_margins(["sol blockxhead ta", "sol b l o c k h e a d ta", "sol solkata ta", ""], model)
@@ -51,7 +65,7 @@ def test_kernel_equals_its_definition():
                 for a in range(6) for b in range(a + 1, 6) for c in range(b + 1, 6)
                 for d in range(5) for e in range(d + 1, 5) for f in range(e + 1, 5)
                 if (word[a], word[b], word[c]) == (other[d], other[e], other[f]))
-    assert toxicity.common_runs([word], [other, "longer-word"])[0, 0] == pytest.approx(total, rel=1e-5)
+    assert toxicity.Landmarks([other, "longer-word"]).common_runs([word])[0, 0] == pytest.approx(total, rel=1e-5)
 
 
 def test_toxicity_of_odd_rows(judged, spark):
