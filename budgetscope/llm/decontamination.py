@@ -22,7 +22,8 @@ MINIMA = 32
 BROADCAST_ROWS = 1_000_000
 
 _seeds = random.Random(7)
-MASKS = [_seeds.getrandbits(63) for _ in range(MINIMA)]
+# All 64 bits, the sign too: otherwise negative hashes would be the least under every mask.
+MASKS = [_seeds.getrandbits(64) - (1 << 63) for _ in range(MINIMA)]
 
 
 def shingles(text: Column) -> Column:

@@ -134,6 +134,16 @@ def test_items_in_documents(spark):
     assert found[3, 5] == pytest.approx(52 / 55)
 
 
+def test_short_items_in_long_documents(spark):
+    chosen = random.Random(8)
+    words = lambda n: [f"w{chosen.randrange(10 ** 6)}" for _ in range(n)]
+    items = {i: words(5 + i % 11) for i in range(400)}
+    docs = [(i, " ".join(words(200) + w + words(200))) for i, w in items.items()]
+    pairs = decontamination.contained_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                            spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in pairs.collect()} == {(i, i) for i in items}
+
+
 def test_items_in_odd_rows(spark):
     items = odd_documents(spark).select(F.col("doc_id").alias("item_id"), "text")
     found = {tuple(r)[:2] for r in decontamination.contained_items(odd_documents(spark), items).collect()}
