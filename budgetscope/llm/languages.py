@@ -64,7 +64,8 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
     centroid: it turns away other scripts and noise, not short texts.
     """
     known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    # Copies of a text are picked together and count once.
+    counts = {r["lang"]: r["count"] for r in known.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel([], np.zeros((0, DIMENSIONS)), np.zeros(DIMENSIONS), 0)
 

@@ -88,6 +88,12 @@ def test_languages_of_held_out_texts(spark):
     assert not spark.createDataFrame([("漢字仮名交じり文の文章",)], "text string").select(other.alias("l")).first()["l"]["accepted"]
 
 
+def test_languages_of_many_copies_are_learnt(spark):
+    texts = spark.createDataFrame([(f"{w} {k}", lang) for lang, w in (("xa", "tare misol"), ("xb", "über einung")) for k in range(5)], "text string, lang string")
+    copies = texts.crossJoin(spark.range(20_000)).select("text", "lang")
+    assert set(languages.learn_languages(copies).languages) == {"xa", "xb"}
+
+
 def test_language_of_odd_rows(spark):
     model = languages.learn_languages(odd_documents(spark))
     found = {r["doc_id"]: r["l"] for r in odd_documents(spark).select("doc_id", languages.language(F.col("text"), model).alias("l")).collect()}
