@@ -3,12 +3,13 @@
 A text is a vector of how often runs of one to three letters occur in it,
 weighted by how few training texts have them.  Each language has several
 centroids, found by clustering its training texts, and a text gets the
-language of the centroid at the smallest angle.  A text far from all of them
-is rejected.
+language of the centroid at the smallest angle.  A text much farther from it
+than texts of that language and length are is rejected.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +20,14 @@ from pyspark.sql import functions as F
 from budgetscope.llm.pieces import LETTER, char_classes, code_points
 
 DIMENSIONS = 4096
-# About how many texts of a language are learnt from, picked by a hash of the text.
+# About how many texts of a language the centroids are learnt from, picked by a hash of the text; as many others set the cutoffs.
 TEXTS_PER_LANGUAGE = 500
+# With fewer texts than this, all of them serve both ends.
+LEAST_TO_PART = 40
+# Cutoffs are set for beginnings of 1, 2, 4, ... characters, and hold for longer texts up to the next one.
+LENGTHS = 13
+# A text is rejected below this part of the cosine that all but a hundredth of its language's texts reach.
+MARGIN = 0.75
 CENTROIDS = 3
 UNDETERMINED = "und"
 
@@ -46,50 +53,71 @@ class LanguageModel:
     languages: list[str]  # of each centroid
     centroids: np.ndarray
     weights: np.ndarray
-    cutoff: float  # texts at a smaller cosine are rejected
+    cutoffs: np.ndarray  # for each centroid and length; texts at a smaller cosine are rejected
 
     def nearest(self, text: str) -> tuple[str, float, bool]:
         if not self.languages or not (char_classes()[code_points(text)] == LETTER).any():
             return UNDETERMINED, 0.0, False
         cosines = self.centroids @ _unit(letter_runs(text) * self.weights)
         best = int(cosines.argmax())
-        return self.languages[best], float(np.clip(cosines[best], 0, 1)), bool(cosines[best] >= self.cutoff)
+        return self.languages[best], float(np.clip(cosines[best], 0, 1)), bool(cosines[best] >= self.cutoffs[best, _length(text)])
+
+
+def _length(text: str) -> int:
+    return min(len(text).bit_length(), LENGTHS) - 1
 
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Learns from about TEXTS_PER_LANGUAGE texts of each language; rows without text or language are left out.
+    """Learns from about twice TEXTS_PER_LANGUAGE texts of each language; rows without text or language are left out.
 
     The texts are picked by their hash, so the same rows give the same model.
-    The cutoff is half the smallest cosine between a training text and its own
-    centroid: it turns away other scripts and noise, not short texts.
+    Half of them give the centroids, and beginnings of the others show how near
+    texts of each length come, so that short texts aren't rejected for being short.
     """
     known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     # Copies of a text are picked together and count once.
     counts = {r["lang"]: r["count"] for r in known.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     if not counts:
-        return LanguageModel([], np.zeros((0, DIMENSIONS)), np.zeros(DIMENSIONS), 0)
+        return LanguageModel([], np.zeros((0, DIMENSIONS)), np.zeros(DIMENSIONS), np.zeros((0, LENGTHS)))
 
     @F.pandas_udf("binary")
     def vector(texts: pd.Series) -> pd.Series:
         return pd.Series([letter_runs(t).tobytes() for t in texts], dtype=object)
 
-    share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, TEXTS_PER_LANGUAGE / n)))[F.col("lang")]
+    share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, 2 * TEXTS_PER_LANGUAGE / n)))[F.col("lang")]
     picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).distinct()
-    rows = picked.select("lang", F.xxhash64("text").alias("at"), vector("text").alias("vector")).orderBy("lang", "at").collect()
+    rows = picked.select("lang", F.xxhash64("text").alias("at"), F.left("text", F.lit(1 << LENGTHS - 1)).alias("begin"), vector("text").alias("vector")).orderBy("lang", "at").collect()
     rows = [r for r in rows if np.frombuffer(r["vector"], np.float32).any()]
     if not rows:
-        return LanguageModel([], np.zeros((0, DIMENSIONS)), np.zeros(DIMENSIONS), 0)
+        return LanguageModel([], np.zeros((0, DIMENSIONS)), np.zeros(DIMENSIONS), np.zeros((0, LENGTHS)))
+    number = Counter(r["lang"] for r in rows)
+    parted = [r for r in rows if number[r["lang"]] >= LEAST_TO_PART]
+    shown = {k: [r["begin"] for r in rows if r["lang"] == k] for k in number if number[k] < LEAST_TO_PART}
+    for k, r in enumerate(parted):
+        if k % 2:
+            shown.setdefault(r["lang"], []).append(r["begin"])
+    rows = [r for r in rows if number[r["lang"]] < LEAST_TO_PART] + parted[::2]
     vectors = np.stack([np.frombuffer(r["vector"], np.float32) for r in rows])
     weights = np.log((1 + len(rows)) / (1 + (vectors > 0).sum(0))).astype(np.float32) + 1
     vectors, names = _unit(vectors * weights), np.array([r["lang"] for r in rows])
-    languages, centroids, cutoff = [], [], 1.0
+    languages, centroids, cutoffs = [], [], []
     for name in sorted(set(names)):
         own = vectors[names == name]
         found = _clusters(own, min(CENTROIDS, len(own)))
         languages += [str(name)] * len(found)
         centroids.append(found)
-        cutoff = min(cutoff, float((own @ found.T).max(1).min()) / 2)
-    return LanguageModel(languages, np.concatenate(centroids), weights, cutoff)
+        cutoffs += [_cutoffs(shown[name], found, weights)] * len(found)
+    return LanguageModel(languages, np.concatenate(centroids), weights, np.array(cutoffs))
+
+
+def _cutoffs(texts: list[str], centroids: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each length, a part of the cosine that nearly all texts cut to it reach; where no text is so long, that of the length before."""
+    out = np.zeros(LENGTHS)
+    for k in range(LENGTHS):
+        begins = [t[:1 << k] for t in texts if len(t) >= 1 << k]
+        nearest = [float((centroids @ _unit(letter_runs(t) * weights)).max()) for t in begins]
+        out[k] = MARGIN * np.quantile(nearest, 0.01) if nearest else out[k - 1]
+    return out
 
 
 def _clusters(vectors: np.ndarray, n: int) -> np.ndarray:

@@ -94,6 +94,16 @@ def test_languages_of_many_copies_are_learnt(spark):
     assert set(languages.learn_languages(copies).languages) == {"xa", "xb"}
 
 
+def test_a_language_left_out_of_training_is_rejected(spark):
+    chosen, sounds = random.Random(5), {"xa": "ta re mi sol", "xb": "der ung ein ver", "xc": "que ou tion les"}
+    rows = [(" ".join(invented(chosen, sounds[k], 30)), k) for _ in range(600) for k in sounds]
+    rows += [(junk * 9, "xa") for junk in ("qqjj ", "wwxx ", "yybb ", "ffhh ", "ззжж ")]  # made up as texts with a wrong label
+    model = languages.learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    other = [" ".join(invented(chosen, "szcz kow prze nia rzy", 30)) for _ in range(50)]
+    assert not any(model.nearest(t)[2] for t in other)
+    assert all(model.nearest(t)[2] for t in ("tare misol", "derung einver", "queou tionles"))
+
+
 def test_language_of_odd_rows(spark):
     model = languages.learn_languages(odd_documents(spark))
     found = {r["doc_id"]: r["l"] for r in odd_documents(spark).select("doc_id", languages.language(F.col("text"), model).alias("l")).collect()}
