@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from budgetscope.llm.pieces import split_words, text_blocks
+from budgetscope.llm.pieces import ranges, split_words, text_blocks
 from budgetscope.llm.storage import written
 
 # About how many labelled texts are learnt from.
@@ -29,11 +29,15 @@ LEARNT_TEXTS = 6000
 # Letters that stand one by one are read as a word if there are so many.
 LEAST_LETTERS = 4
 GAP = 0.6  # what a match keeps for each letter skipped
+# Longer words are compared in parts of this length that overlap by half, shorter ones than RUN_LETTERS with signs behind them.
+PART_LETTERS = 24
+RUN_LETTERS = 3
+FILLER = "\1"
+REMEMBERED_WORDS = 1 << 19
 # Powers of a kernel are kernels; this one sets near matches apart from loose ones.
 SHARPNESS = 6
-# Longer words are compared in parts of this length that overlap by half.
-PART_LETTERS = 24
-REMEMBERED_WORDS = 1 << 18
+# Runs of letters that are looked up at once, however long the words are.
+COMPARED_RUNS = 1 << 17
 # Similarities are learnt from in steps of this size, so that sentences that differ little count as one.
 STEP = 0.05
 # Low, so that an insult of few sentences keeps its weight among all the others.
@@ -41,7 +45,8 @@ PENALTY = 1e-6
 
 
 def _plain(word: str) -> str:
-    return "".join(filter(str.isalnum, word.lower()))
+    word = word.lower()
+    return word if word.isalnum() else "".join(filter(str.isalnum, word))
 
 
 def _codes(words: list[str], width: int, blank: int) -> np.ndarray:
@@ -90,8 +95,14 @@ class Landmarks:
         ends, run = np.unique(np.column_stack((pair.ravel() + 1, runs[:, 2])), axis=0, return_inverse=True)
         self.run = np.zeros((len(pairs) + 1, len(self.letters) + 1), np.int32)
         self.run[ends[:, 0], ends[:, 1]] = np.arange(1, len(ends) + 1)
-        self.worth = np.zeros((len(ends) + 1, len(words)), np.float32)
-        np.add.at(self.worth, (run.ravel() + 1, np.concatenate(owner)), np.concatenate(worth))
+        # The landmarks that have a run, and what it is worth there, stand together.
+        entries, entry = np.unique((run.ravel() + 1) * len(words) + np.concatenate(owner), return_inverse=True)
+        self.owner = entries % len(words)
+        self.worth = np.bincount(entry.ravel(), np.concatenate(worth))
+        self.starts = np.searchsorted(entries // len(words), np.arange(len(ends) + 2))
+        # The most that a run can add to the similarity to any landmark.
+        self.most = np.zeros(len(ends) + 1, np.float32)
+        np.maximum.at(self.most, entries // len(words), self.worth / np.sqrt(self.own[self.owner]))
 
     def _numbers(self, words: list[str]) -> np.ndarray:
         """Letters as their number among those of the landmarks; all words have the same length."""
@@ -99,30 +110,47 @@ class Landmarks:
         at = np.minimum(np.searchsorted(self.letters, codes), len(self.letters) - 1)
         return np.where(self.letters[at] == codes, at + 1, 0)
 
-    def common_runs(self, words: list[str]) -> np.ndarray:
-        """For each of these words, which have the same length, and each landmark: all shared runs, weighted by their gaps."""
-        (first, second, third), value = _places(len(words[0]))
+    def _runs(self, words: list[str]) -> np.ndarray:
+        """The numbers of all runs of these words, which have the same length."""
+        first, second, third = _places(len(words[0]))[0]
         letters = self._numbers(words)
-        runs = self.run[self.pair[letters[:, first], letters[:, second]], letters[:, third]]
+        return self.run[self.pair[letters[:, first], letters[:, second]], letters[:, third]]
+
+    def _common(self, runs: np.ndarray, value: np.ndarray) -> np.ndarray:
         word, place = np.nonzero(runs)
-        out = np.zeros((len(words), len(self.words)), np.float32)
-        if len(word):
-            starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-            out[word[starts]] = np.add.reduceat(self.worth[runs[word, place]] * value[place, None], starts)
-        return out
+        run = runs[word, place]
+        owners = self.starts[run + 1] - self.starts[run]
+        entry = ranges(self.starts[run], owners)
+        cell = np.repeat(word * len(self.words), owners) + self.owner[entry]
+        shared = np.bincount(cell, np.repeat(value[place], owners) * self.worth[entry], len(runs) * len(self.words))
+        return shared.reshape(len(runs), -1)
 
+    def common_runs(self, words: list[str]) -> np.ndarray:
+        """For each of these words, which have the same length, and each landmark: all shared runs, weighted by their gaps."""
+        return self._common(self._runs(words), _places(len(words[0]))[1])
 
-def similarity(words: list[str], landmarks: Landmarks) -> np.ndarray:
-    """The kernel between words of at most PART_LETTERS letters and landmarks, from 0 to 1."""
+    def similarity(self, words: list[str], least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Which of these words, which have the same length, may be as similar as ``least`` to a landmark, and how similar they are to each.
+
+        The others are ruled out by a bound that takes, for each run, the landmark to which it adds most.
+        """
+        runs, value = self._runs(words), _places(len(words[0]))[1]
+        near = np.flatnonzero(self.most[runs] @ value >= least * np.sqrt(value @ value) * (1 - 1e-4))
+        return near, self._common(runs[near], value) / np.sqrt(np.outer(_self_runs([words[i] for i in near]), self.own)) if len(near) else np.zeros((0, len(self.words)))
+
+
+def similarity(words: list[str], landmarks: Landmarks, least: float = 0.0) -> np.ndarray:
+    """The kernel between words of at most PART_LETTERS letters and landmarks, from 0 to 1; values under ``least`` may be given as 0."""
     out = np.zeros((len(words), len(landmarks.words)), np.float32)
     lengths = np.array([len(w) for w in words])
     for length in np.unique(lengths[lengths >= 3]).tolist():
         places = np.flatnonzero(lengths == length)
-        for at in range(0, len(places), 512):
-            chosen = places[at:at + 512]
-            group = [words[i] for i in chosen]
-            out[chosen] = landmarks.common_runs(group) / np.sqrt(np.outer(_self_runs(group), landmarks.own))
-    return out ** SHARPNESS
+        step = max(1, COMPARED_RUNS // len(_places(length)[1]))
+        for at in range(0, len(places), step):
+            chosen = places[at:at + step]
+            near, found = landmarks.similarity([words[i] for i in chosen], least ** (1 / SHARPNESS))
+            out[chosen[near]] = found ** SHARPNESS
+    return out
 
 
 def _self_runs(words: list[str]) -> np.ndarray:
@@ -170,16 +198,19 @@ class SentenceFeatures:
         return np.array([self.rows[w] for w in words], np.int64)
 
     def _remember(self, new: list[str]) -> None:
-        parts = [(k, p[at:at + PART_LETTERS]) for k, p in enumerate(new)
+        parts = [(k, p[at:at + PART_LETTERS].ljust(RUN_LETTERS, FILLER)) for k, p in enumerate(new)
                  for at in range(0, max(1, len(p) - PART_LETTERS // 2), PART_LETTERS // 2)]
-        steps = np.round(similarity([p for _, p in parts], self.landmarks) / STEP).astype(np.uint8)
-        word = np.array([k for k, _ in parts])
-        found = np.maximum.reduceat(steps, np.flatnonzero(np.append(True, word[1:] != word[:-1])), axis=0)
-        alike = found.any(1)
+        # What is nearer to 0 than to the first step needn't be computed.
+        steps = np.round(similarity([p for _, p in parts], self.landmarks, STEP / 2) / STEP).astype(np.uint8)
+        near = np.flatnonzero(steps.any(1))
+        word = np.array([k for k, _ in parts])[near]
+        alike = np.zeros(len(new), bool)
+        alike[word] = True
+        found = np.maximum.reduceat(steps[near], np.flatnonzero(np.append(True, word[1:] != word[:-1])), axis=0) if len(near) else steps[:0]
         end = self.count + int(alike.sum())
         if end > len(self.known):
             self.known = np.concatenate((self.known, np.zeros((end, self.known.shape[1]), np.uint8)))
-        self.known[self.count:end] = found[alike]
+        self.known[self.count:end] = found
         self.rows.update(zip(new, np.where(alike, self.count + np.cumsum(alike) - 1, 0).tolist()))
         self.count = end
 
@@ -228,6 +259,14 @@ def worst_margins(texts: list[str], model: ToxicityModel) -> np.ndarray:
     return out
 
 
+def _parts(word: Column) -> Column:
+    """The parts of a word that are compared with others."""
+    half = PART_LETTERS // 2
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(word) - half), F.lit(half))
+    parts = F.transform(starts, lambda at: F.substring(word, at, F.lit(PART_LETTERS)))
+    return F.when(F.length(word) < RUN_LETTERS, F.array(F.rpad(word, RUN_LETTERS, FILLER))).otherwise(parts)
+
+
 def _landmarks(sample: DataFrame) -> list[str]:
     """All words that stand in toxic texts more often than chance explains, and for each the most similar harmless word.
 
@@ -238,7 +277,7 @@ def _landmarks(sample: DataFrame) -> list[str]:
     """
     words = sample.select("toxic", F.split(F.lower("text"), r"[^\p{L}\p{N}]+").alias("words"))
     pairs = words.select("toxic", F.inline(F.arrays_zip(F.col("words").alias("word"), F.slice("words", F.lit(2), F.size("words")).alias("next"))))
-    counts = written(pairs.where(F.length("word").between(3, PART_LETTERS)).groupBy("word", "next").agg(F.avg("toxic").alias("toxic"))
+    counts = written(pairs.where("word != ''").withColumn("word", F.explode(_parts(F.col("word")))).groupBy("word", "next").agg(F.avg("toxic").alias("toxic"))
                      .groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")), "words")
     share = sample.agg(F.avg("toxic")).first()[0]
     term = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0)

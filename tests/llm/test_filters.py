@@ -53,6 +53,30 @@ def test_insults_far_rarer_than_the_commonest_are_learnt(spark):
     assert [r["p"] >= 0.5 for r in fresh.select(toxicity.toxicity(F.col("text"), model).alias("p")).collect()] == [True] * 5 + [False]
 
 
+def test_very_short_and_very_long_insults_are_learnt(spark):
+    chosen, insults = random.Random(12), ["qx", "zwurgelquopfixvlaffhujyddobbgrumpfelwitz"]  # made up as what the labels call toxic
+    rows = []
+    for i in range(1000):
+        words = invented(chosen, "ta re mi sol ka ne", 30)
+        if i % 4 == 0:
+            words[chosen.randrange(30)] = insults[i % 8 // 4]
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    fresh = [" ".join(["sol kata", w, "rene mi"]) for w in (*insults, "qa", "solkata" * 6)]
+    found = spark.createDataFrame([(t,) for t in fresh], "text string").select(toxicity.toxicity(F.col("text"), model).alias("p")).collect()
+    assert [r["p"] >= 0.5 for r in found] == [True, True, False, False]
+
+
+def test_words_ruled_out_have_no_similarity():
+    chosen = random.Random(13)
+    words = sorted(set(invented(chosen, "a ab bca cab dd e fgh i", 4000)))
+    words = [w for w in words if len(w) >= 3]
+    landmarks = toxicity.Landmarks(words[::97])
+    every, near = toxicity.similarity(words, landmarks), toxicity.similarity(words, landmarks, 0.025)
+    assert np.array_equal(np.where(every < 0.025, 0, every), np.where(near < 0.025, 0, near))
+
+
 def test_insults_with_gaps_are_closer_than_other_words(judged, spark):
     model = judged[1]
     margins = toxicity.worst_margins(["sol blockxhead ta", "sol b l o c k h e a d ta", "sol solkata ta", ""], model)
