@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from budgetscope.llm import byte_pairs, decontamination, languages, sharding, simhash, token_counts, toxicity, urls
+from budgetscope.llm import byte_pairs, decontamination, languages, lexicon, sharding, simhash, token_counts, toxicity, urls
 from budgetscope.sources.tables import read_table
 
 CONTEXT_TOKENS = 512
@@ -48,6 +48,15 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.sha2(byte_pairs.token_bytes(F.col("ids"), ranks), 256).alias("decoded_sha256"))
 
 
+def lexicon_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids, looked up in a lexicon of the documents' frequent words, and of their text."""
+    tokenizer = token_counts.read_tokenizer(tokenizer_file("byte_bpe_50k.json"))
+    docs = read_table(spark, data_dir, "documents")
+    ids = docs.select("doc_id", lexicon.encoded(F.col("text"), lexicon.learn_lexicon(docs, tokenizer)).alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                      F.sha2(lexicon.decoded(F.col("ids"), tokenizer), 256).alias("decoded_sha256"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), SHINGLE_WORDS)

@@ -33,7 +33,7 @@ def read_tokenizer(path: str) -> str:
         return f.read()
 
 
-def _byte_of_sign() -> dict[str, int]:
+def byte_of_sign() -> dict[str, int]:
     """Byte-level vocabularies write a byte as a printable sign: itself, or else the next free one from U+0100 on."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     rest = [b for b in range(256) if b not in plain]
@@ -45,7 +45,7 @@ class PrefixCounter:
 
     def __init__(self, content: str):
         loaded = json.loads(content)
-        signs = _byte_of_sign()
+        signs = byte_of_sign()
         as_bytes = lambda token: bytes(signs[c] for c in token)
         self.specials = [t["content"] for t in loaded["added_tokens"]]
         self.special = regex.compile("|".join(map(regex.escape, sorted(self.specials, key=len, reverse=True))) or r"(?!)")
