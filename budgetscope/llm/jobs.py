@@ -52,9 +52,9 @@ def lexicon_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, looked up in a lexicon of the documents' frequent words, and of their text."""
     tokenizer = token_counts.read_tokenizer(tokenizer_file("byte_bpe_50k.json"))
     docs = read_table(spark, data_dir, "documents")
-    ids = docs.select("doc_id", lexicon.encoded(F.col("text"), lexicon.learn_lexicon(docs, tokenizer)).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                      F.sha2(lexicon.decoded(F.col("ids"), tokenizer), 256).alias("decoded_sha256"))
+    trip = docs.select("doc_id", lexicon.round_trip(F.col("text"), lexicon.learn_lexicon(docs, tokenizer)).alias("t"))
+    return trip.select("doc_id", F.size("t.ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("t.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2("t.text", 256).alias("decoded_sha256"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

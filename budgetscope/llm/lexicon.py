@@ -32,7 +32,7 @@ from budgetscope.llm.token_counts import byte_of_sign
 LEAST_SHARE = 2.0 ** -16
 LEXICON_WORDS = 1 << 17
 # Merged words that a Python worker remembers.
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 17
 NO_MERGE = 1 << 40
 
 
@@ -97,6 +97,11 @@ class Merges:
         return [ids[a:b] for a, b in zip(ends, ends[1:])]
 
 
+@lru_cache(maxsize=1)
+def _merges(tokenizer: str) -> Merges:
+    return Merges(tokenizer)
+
+
 def compile_words(words: list[bytes], ids: list[np.ndarray]) -> np.ndarray:
     """The transducer of distinct sorted words with their ids, as one array: the sizes of its parts, then the parts.
 
@@ -161,7 +166,7 @@ class Transducer:
 
 class Encoder:
     def __init__(self, tokenizer: str, transducer: Transducer):
-        self.merges, self.transducer = Merges(tokenizer), transducer
+        self.merges, self.transducer = _merges(tokenizer), transducer
         self.known: dict[bytes, bytes] = {}
 
     def _merged(self, words: list[bytes]) -> list[bytes]:
@@ -245,10 +250,22 @@ def _encoder(lexicon: Lexicon) -> Encoder:
 
 @lru_cache(maxsize=1)
 def _tokens(tokenizer: str) -> pa.Array:
-    tokens = Merges(tokenizer).tokens
+    tokens = _merges(tokenizer).tokens
     return pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.large_binary())
 
 
+def decode(rows: list[np.ndarray], tokenizer: str) -> Iterator[str]:
+    """The text of each row of ids; bytes that form no character become U+FFFD."""
+    tokens = _tokens(tokenizer)
+    for at in range(0, len(rows), 512):
+        part = rows[at:at + 512]
+        ends = np.cumsum([0] + [len(r) for r in part])
+        found = tokens.take(pa.array(np.concatenate(part).astype(np.int32)))
+        _, offsets, data = found.buffers()
+        places = np.frombuffer(offsets, np.int64)[ends] if len(found) else ends
+        yield from (data[a:b].to_pybytes().decode("utf-8", "replace") if b > a else "" for a, b in zip(places.tolist(), places[1:].tolist()))
+
+
 def encoded(text: Column, lexicon: Lexicon) -> Column:
     """The token ids of a text (null: of the empty text)."""
 
@@ -260,11 +277,24 @@ def encoded(text: Column, lexicon: Lexicon) -> Column:
 
 
 def decoded(ids: Column, tokenizer: str) -> Column:
-    """The text that token ids stand for, special tokens included; bytes that form no character become U+FFFD."""
+    """The text that token ids stand for, special tokens included; null for null."""
 
     @F.pandas_udf("string")
     def texts(rows: pd.Series) -> pd.Series:
-        tokens = _tokens(tokenizer)
-        return pd.Series([None if r is None else b"".join(tokens.take(pa.array(r)).to_pylist()).decode("utf-8", "replace") for r in rows], dtype=object)
+        out = pd.Series([None] * len(rows), dtype=object)
+        known = np.flatnonzero(rows.notna())
+        out.iloc[known] = list(decode(rows.iloc[known].to_list(), tokenizer))
+        return out
 
     return texts(ids)
+
+
+def round_trip(text: Column, lexicon: Lexicon) -> Column:
+    """A struct of ``ids``, as of ``encoded``, and ``text``, what they decode to: each text is encoded once for both."""
+
+    @F.pandas_udf("ids array<int>, text string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        ids = _encoder(lexicon).encode(texts.tolist())
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "text": pd.Series(list(decode(ids, lexicon.tokenizer)), dtype=object)})
+
+    return both(F.coalesce(text, F.lit("")))

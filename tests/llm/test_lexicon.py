@@ -51,8 +51,10 @@ def encoder_ids(content: str, words: list[bytes]) -> list[np.ndarray]:
 
 def test_odd_rows_round_trip(spark, content):
     for docs in (odd_documents(spark), no_documents(spark)):
-        ids = docs.select("text", lexicon.encoded(F.col("text"), lexicon.learn_lexicon(docs, content)).alias("ids"))
-        rows = ids.select("text", "ids", lexicon.decoded(F.col("ids"), content).alias("back")).collect()
+        learnt = lexicon.learn_lexicon(docs, content)
+        ids = docs.select("text", lexicon.encoded(F.col("text"), learnt).alias("ids"), lexicon.round_trip(F.col("text"), learnt).alias("t"))
+        rows = ids.select("text", "ids", lexicon.decoded(F.col("ids"), content).alias("back"), "t").collect()
+        assert all((r["t"]["ids"], r["t"]["text"]) == (r["ids"], r["back"]) for r in rows)
         assert len(rows) == docs.count() and all(r["back"] == (r["text"] or "") for r in rows)
         assert [r["ids"] for r in rows] == plain(content, [r["text"] or "" for r in rows])
 
