@@ -50,7 +50,7 @@ def contained_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", i
 
     Items and documents without words match nothing; an item of fewer than five
     words matches documents that consist of it.  Rows that share an id count as
-    one text with the shingles of all.
+    one text with the shingles of all; those without an id match nothing.
     """
     asked = items.select(F.col(item_id).alias("item_id"), F.explode(F.array_distinct(shingles(F.col(text)))).alias("shingle")).distinct()
     sizes = asked.groupBy("item_id").agg(F.count("*").alias("n"), *_minima("shingle")) \

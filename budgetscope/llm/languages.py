@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from budgetscope.llm.pieces import LETTER, char_classes, code_points
@@ -24,8 +24,10 @@ DIMENSIONS = 4096
 TEXTS_PER_LANGUAGE = 500
 # With fewer texts than this, all of them serve both ends.
 LEAST_TO_PART = 40
-# Cutoffs are set for beginnings of 1, 2, 4, ... characters, and hold for longer texts up to the next one.
-LENGTHS = 13
+# Cutoffs are set for beginnings of 1, 2, 4, ... characters, and hold for longer texts up to the next one.  The last is that
+# of whole texts of at least LONG_TEXT characters.
+LENGTHS = 14
+LONG_TEXT = 1 << LENGTHS - 1
 # A text is rejected below this part of the cosine that all but a hundredth of its language's texts reach.
 MARGIN = 0.75
 CENTROIDS = 3
@@ -86,16 +88,16 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
 
     share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, 2 * TEXTS_PER_LANGUAGE / n)))[F.col("lang")]
     picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).distinct()
-    rows = picked.select("lang", F.xxhash64("text").alias("at"), F.left("text", F.lit(1 << LENGTHS - 1)).alias("begin"), vector("text").alias("vector")).orderBy("lang", "at").collect()
+    rows = picked.select("lang", F.xxhash64("text").alias("at"), F.left("text", F.lit(LONG_TEXT)).alias("begin"), vector("text").alias("vector")).orderBy("lang", "at").collect()
     rows = [r for r in rows if np.frombuffer(r["vector"], np.float32).any()]
     if not rows:
         return LanguageModel([], np.zeros((0, DIMENSIONS)), np.zeros(DIMENSIONS), np.zeros((0, LENGTHS)))
     number = Counter(r["lang"] for r in rows)
     parted = [r for r in rows if number[r["lang"]] >= LEAST_TO_PART]
-    shown = {k: [r["begin"] for r in rows if r["lang"] == k] for k in number if number[k] < LEAST_TO_PART}
+    shown = {k: [r for r in rows if r["lang"] == k] for k in number if number[k] < LEAST_TO_PART}
     for k, r in enumerate(parted):
         if k % 2:
-            shown.setdefault(r["lang"], []).append(r["begin"])
+            shown.setdefault(r["lang"], []).append(r)
     rows = [r for r in rows if number[r["lang"]] < LEAST_TO_PART] + parted[::2]
     vectors = np.stack([np.frombuffer(r["vector"], np.float32) for r in rows])
     weights = np.log((1 + len(rows)) / (1 + (vectors > 0).sum(0))).astype(np.float32) + 1
@@ -110,12 +112,13 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
     return LanguageModel(languages, np.concatenate(centroids), weights, np.array(cutoffs))
 
 
-def _cutoffs(texts: list[str], centroids: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _cutoffs(texts: list[Row], centroids: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """For each length, a part of the cosine that nearly all texts cut to it reach; where no text is so long, that of the length before."""
     out = np.zeros(LENGTHS)
     for k in range(LENGTHS):
-        begins = [t[:1 << k] for t in texts if len(t) >= 1 << k]
-        nearest = [float((centroids @ _unit(letter_runs(t) * weights)).max()) for t in begins]
+        long = [t for t in texts if len(t["begin"]) >= 1 << k]
+        runs = [np.frombuffer(t["vector"], np.float32) if 1 << k == LONG_TEXT else letter_runs(t["begin"][:1 << k]) for t in long]
+        nearest = [float((centroids @ _unit(r * weights)).max()) for r in runs]
         out[k] = MARGIN * np.quantile(nearest, 0.01) if nearest else out[k - 1]
     return out
 

@@ -25,6 +25,8 @@ from budgetscope.llm.pieces import Pieces, ranges, split_texts, text_blocks
 # Prefixes of words and pairs of tokens whose result a Python worker remembers.
 REMEMBERED = 1 << 19
 REMEMBERED_PAIRS = 1 << 18
+# Of words with more bytes, prefixes aren't remembered: they would take memory with the square of the length.
+LONG_WORD = 64
 
 
 def read_tokenizer(path: str) -> str:
@@ -102,6 +104,8 @@ class PrefixCounter:
         prefixes, n = self.prefixes, len(word)
         if word in prefixes:
             return prefixes[word][2]
+        if n > LONG_WORD:
+            return self._long_word(word)
         if len(prefixes) > REMEMBERED:
             self.prefixes = prefixes = {b"": (b"", 0, b"")}
         known = n - 1
@@ -120,6 +124,21 @@ class PrefixCounter:
             prefixes[word[:end]] = token, count + 1, packed
         return packed
 
+    def _long_word(self, word: bytes) -> bytes:
+        """The same counts, with one token and one count for each position."""
+        tokens, apart, longest, n = self.tokens, self.apart, self.longest, len(word)
+        lasts, counts = [b""], np.zeros(n + 1, np.int32)
+        for end in range(1, n + 1):
+            # Just one token fits, and it is mostly short.
+            for start in range(end - 1, max(0, end - longest) - 1, -1):
+                token = word[start:end]
+                if token in tokens and (not start or apart(lasts[start], token)):
+                    break
+            lasts.append(token)
+            counts[end] = counts[start] + 1
+        follows = np.append(np.frombuffer(word, np.uint8)[1:] & 0xC0 == 0x80, False)
+        return counts[1:][~follows].astype("<i4").tobytes()
+
     def _plain(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Token counts at the end of each character of texts without special tokens."""
         for block in text_blocks(texts):

@@ -107,14 +107,13 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], page_id: str = "page_id
     """For each row ``page_id``, ``host``, ``path``, ``rule``, ``score`` and ``verdict``, ``allow`` or ``block``.
 
     ``rules`` maps rules to verdicts.  URLs that a rule decides also teach the
-    character models, which decide the others; a URL that is null or has no
+    character models, which decide the others by their whole spelling; a URL that is null or has no
     host is blocked unless a rule fits.
     """
-    judged = pages.select(F.col(page_id).alias("page_id"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path")) \
+    judged = pages.select(F.col(page_id).alias("page_id"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"), F.col(url).alias("_spelt")) \
         .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    spelt = F.when(F.col("host") != "", F.concat("host", "path"))
     verdict = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair))[F.col("rule")] if rules else F.lit(None).cast("string")
-    judged = judged.withColumns({"_spelt": spelt, "_given": verdict})
+    judged = judged.withColumns({"_spelt": F.when(F.col("host") != "", F.col("_spelt")), "_given": verdict})
     model = learn_urls(judged.select(F.col("_spelt").alias("url"), (F.col("_given") == "allow").alias("accepted")))
     scores = score_urls(judged.select(F.col("_spelt").alias("url")), model).withColumnRenamed("url", "_spelt")
     learnt = F.when(F.col("score") >= 0, "allow").otherwise("block")

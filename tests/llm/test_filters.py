@@ -148,6 +148,14 @@ def test_url_parts_and_rules(spark):
     assert urls.filter_urls(pages.limit(0), rules).count() == 0
 
 
+def test_urls_that_differ_in_their_query_are_told_apart(spark):
+    known = [(f"http://{k}.com/{'good' if k % 2 else 'bad'}/?{'page' if k % 2 else 'zzqx'}={k}",) for k in range(200)]
+    pages = spark.createDataFrame([(i, u) for i, (u,) in enumerate([*known, ("http://a.org/x?page=12",), ("http://a.org/x?zzqx=12",)])], "page_id long, url string")
+    rules = {f"{k}.com/": "allow" if k % 2 else "block" for k in range(200)}
+    found = {r["page_id"]: r["verdict"] for r in urls.filter_urls(pages, rules).where("page_id >= 200").collect()}
+    assert found == {200: "allow", 201: "block"}
+
+
 def test_url_model_tells_held_out_urls(spark):
     chosen = random.Random(6)
     name = lambda good: "".join(chosen.choices("ta re mi".split() if good else "xx win zz9".split(), k=4)) + ".org/" + str(chosen.randrange(999))

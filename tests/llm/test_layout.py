@@ -32,6 +32,12 @@ def test_shards_of_odd_rows(spark):
     assert sharding.balanced_shards(no_documents(spark).withColumn("size", F.lit(1)), 3).count() == 0
 
 
+def test_shards_by_text_keys(spark):
+    rows = spark.createDataFrame([(f"k{i:03}", 1) for i in range(300)] + [(None, 1)], "doc_id string, size long")
+    found = sharding.balanced_shards(rows, 3).orderBy("shard", "slot").collect()
+    assert [r["doc_id"] for r in found] == [None] + [f"k{i:03}" for i in range(300)]
+
+
 def test_next_row(spark):
     docs = spark.createDataFrame([(i * i, str(i)) for i in range(200)], "doc_id long, text string")
     found = {r["text"]: r["next"] for r in ranked.with_next(docs, "doc_id", "text", "next").collect()}

@@ -27,3 +27,11 @@ def test_stages_take_odd_rows(spark):
 def test_one_document_of_each_group_stays(spark):
     kept = corpus_pipeline.drop_near_duplicates(spark, odd_documents(spark), "").collect()
     assert sorted((r["doc_id"] for r in kept), key=str) == [0, 3, 4, 5, 6, 8, None]
+
+
+def test_a_document_without_an_id_is_judged_by_its_text(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    leak = spark.read.parquet(f"{folder}/benchmark.parquet").where("length(text) > 200").first()["text"]
+    docs = spark.createDataFrame([(None, "before " + leak), (None, "a clean text"), (None, None), (1, leak), (2, "clean")], "doc_id long, text string")
+    kept = {(r["doc_id"], r["text"]) for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, folder).collect()}
+    assert kept == {(None, "a clean text"), (None, None), (2, "clean")}

@@ -63,6 +63,15 @@ def test_every_prefix_count_equals_the_library(texts):
         assert counts.tolist() == [len(e.ids) for e in encoded]
 
 
+def test_long_unbroken_runs(texts):
+    path = tokenizer("byte_bpe_50k.json")
+    library, counter = tokenizers.Tokenizer.from_file(path), token_counts.PrefixCounter(token_counts.read_tokenizer(path))
+    runs = ["".join(random.Random(5).choices("abcdeé", k=1_000_000)), "-" * 3000, "漢" * 500]
+    for text, counts in zip(runs, counter.prefix_counts(runs)):
+        assert len(counts) == len(text) and counts[-1] == len(library.encode(text, add_special_tokens=False).ids)
+        assert [counts[i] for i in (70, 300)] == [len(library.encode(text[:i + 1], add_special_tokens=False).ids) for i in (70, 300)]
+
+
 def test_odd_rows_round_trip(spark, ranks):
     docs = odd_documents(spark).withColumn("ids", byte_pairs.token_ids(F.col("text"), ranks))
     rows = docs.select("text", byte_pairs.token_bytes(F.col("ids"), ranks).alias("back"), byte_pairs.token_count(F.col("ids")).alias("n")).collect()
