@@ -18,14 +18,14 @@ from budgetscope.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are likelier not toxic than toxic."""
+    """Documents that are likelier not toxic than toxic.  Null is like an empty text, which has no insult and stays."""
     labels = read_table(spark, sf_dir, "labels").where(~held_out(F.col("doc_id")))
     model = toxicity.learn_toxicity(docs, labels)
     return docs.where(toxicity.toxicity(F.col("text"), model) < 0.5)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents close to one of the languages that the labelled documents are in."""
+    """Documents close to one of the languages that the labelled documents are in.  Null and texts without letters have no language and go."""
     model = languages.learn_languages(docs)
     return docs.where(languages.language(F.col("text"), model)["accepted"])
 
@@ -37,13 +37,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = contained_items(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    """Documents that hold no benchmark item.  A document without an id is told by its text; null and empty texts stay."""
+    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256)))
+    leaks = contained_items(keyed, read_table(spark, sf_dir, "benchmark"), doc_id="_key").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(leaks, "_key", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document as little-endian unsigned 32-bit integers, and their number."""
+    """Token ids of each document as little-endian unsigned 32-bit integers, and their number.  Null and empty texts have none."""
     ranks = byte_pairs.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     ids = docs.select("doc_id", "lang", "source", byte_pairs.token_ids(F.col("text"), ranks).alias("ids"))
     return ids.withColumn("n_tokens", byte_pairs.token_count(F.col("ids")))
