@@ -62,6 +62,18 @@ class WelfareAnalysis:
         self._persisted.append(df)
         return df
 
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Cache a table until this analysis is released."""
+        return self._persist(df)
+
+    def hold(self, other: "WelfareAnalysis") -> None:
+        """Release what another analysis has cached together with this one's tables."""
+        self._persisted += other._persisted
+
+    def keep_classified(self) -> None:
+        """Classify the records once for all tables, for runs that need many of them."""
+        self.__dict__["classified"] = self._persist(self.classified)
+
     def release(self) -> None:
         """Drop cached tables of this analysis."""
         for df in self._persisted:

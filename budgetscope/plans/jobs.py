@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from budgetscope.config import DEFAULT_REGION, AnalysisConfig
 from budgetscope.functions.formatting import format_amount, format_fixed, format_percent
-from budgetscope.operators import audits, basket, labels, population
+from budgetscope.operators import audits, basket, labels, population, repairs
+from budgetscope.plans import comparisons
 from budgetscope.plans.analysis import WelfareAnalysis
 from budgetscope.session import fresh_shared_path
 from budgetscope.sources import tables
@@ -471,6 +472,51 @@ def integrated_survey_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "region", "basket", F.coalesce("uploaded", F.lit(0)).alias("uploaded_records"), "records", "households", "kept", "line", "real_poor")
 
 
+def poverty_at_national_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the country's poor live: every state's population measured against one line."""
+    weights = tables.read_table(spark, data_dir, "household_weights")
+    return comparisons.poverty_at_national_line(analysis(spark, data_dir, None), weights).select(
+        "region", "basket", "line", "households", "poor", "population", "poor_population", "headcount_pct", "share_of_poor")
+
+
+def poverty_line_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would have been published at each month's end, next to the final line."""
+    return comparisons.poverty_line_revisions(analysis(spark, data_dir))
+
+
+def inequality_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's part in the Gini coefficient of household spending."""
+    return _one(comparisons.inequality_by_item(analysis(spark, data_dir)),
+                "basket", "item_code", "group_name", "households", "amount", "share", "gini_part")
+
+
+def repaired_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the records with missing states and amounts filled in, replacing those of the run before."""
+    from budgetscope.plans import report
+    from budgetscope.session import shared_path
+    columns = ["record_id", "household_id", "region", "item_code", "item_name", "amount"]
+    repaired = repairs.repair_amounts(repairs.repair_regions(tables.read_records(spark, data_dir).select(*columns)))
+    path = shared_path(spark, "ingest", "repaired_records")
+    report.write_report(spark, {"records": repaired.select(*columns, "region_repaired", "amount_repaired")}, path)
+    return spark.read.parquet(report.report_tables(spark, path)["records"])
+
+
+def analyse_survey_file(spark: SparkSession, survey: str, data_dir: str, region: int = DEFAULT_REGION) -> DataFrame:
+    """Writes the whole report of a survey that arrives as CSV, and returns its item composition of poor households.
+
+    ``survey`` is a file or folder, which needs no record key; ``data_dir`` holds
+    the parameter tables.  The report replaces that of an earlier survey.
+    """
+    from budgetscope.plans import report
+    from budgetscope.session import shared_path
+    from budgetscope.sources.survey_csv import read_survey_csv
+    a = WelfareAnalysis(read_survey_csv(spark, survey), tables.read_group_rules(spark, data_dir), tables.read_excluded_codes(spark, data_dir),
+                        tables.read_line_offsets(spark, data_dir), AnalysisConfig(region=region))
+    path = shared_path(spark, "reports", "survey_report")
+    report.welfare_report(spark, a, path)
+    return spark.read.parquet(report.report_tables(spark, path)["poor_item_composition"])
+
+
 # Reports and ingest ------------------------------------------------------------
 # These jobs write to folders below the session's shared checkpoint folder
 # (``spark.checkpoint.dir``) and return what they wrote.

@@ -120,6 +120,7 @@ def regional_tables(a: WelfareAnalysis) -> dict[str, DataFrame]:
 
 def welfare_report(spark: SparkSession, a: WelfareAnalysis, path: str) -> DataFrame:
     """Write the one-state report to ``path``, replacing any earlier one."""
+    a.keep_classified()
     try:
         return write_report(spark, welfare_tables(a), path)
     finally:
@@ -128,6 +129,7 @@ def welfare_report(spark: SparkSession, a: WelfareAnalysis, path: str) -> DataFr
 
 def regional_welfare_report(spark: SparkSession, a: WelfareAnalysis, path: str) -> DataFrame:
     """Write the per-state report to ``path``, replacing any earlier one."""
+    a.keep_classified()
     try:
         return write_report(spark, regional_tables(a), path)
     finally:
