@@ -33,7 +33,9 @@ GAP = 0.6  # what a match keeps for each letter skipped
 PART_LETTERS = 24
 RUN_LETTERS = 3
 FILLER = "\1"
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 18
+# Texts are compared in blocks of about this many characters, so that little stands in memory besides them.
+COMPARED_CHARS = 1 << 18
 # Powers of a kernel are kernels; this one sets near matches apart from loose ones.
 SHARPNESS = 6
 # Runs of letters that are looked up at once, however long the words are.
@@ -252,7 +254,7 @@ def _features(landmarks: list[str]) -> SentenceFeatures:
 def worst_margins(texts: list[str], model: ToxicityModel) -> np.ndarray:
     """The largest margin of any sentence of each text; that of no words for an empty text."""
     out, at = np.full(len(texts), model.bias), 0
-    for block in text_blocks(texts):
+    for block in text_blocks(texts, COMPARED_CHARS):
         rows, text = _features(model.landmarks).sentences(block)
         np.maximum.at(out, at + text, rows @ np.array(model.weights, np.float32) * STEP + model.bias)
         at += len(block)
