@@ -240,22 +240,12 @@ class SentenceFeatures:
         return found, words.text[starts]
 
 
-_FEATURES: dict[tuple[str, ...], SentenceFeatures] = {}
-
-
-def _features(landmarks: list[str]) -> SentenceFeatures:
-    """One for each Python worker, since it remembers words."""
-    if tuple(landmarks) not in _FEATURES:
-        _FEATURES.clear()
-        _FEATURES[tuple(landmarks)] = SentenceFeatures(landmarks)
-    return _FEATURES[tuple(landmarks)]
-
-
-def worst_margins(texts: list[str], model: ToxicityModel) -> np.ndarray:
+def worst_margins(texts: list[str], model: ToxicityModel, features: SentenceFeatures | None = None) -> np.ndarray:
     """The largest margin of any sentence of each text; that of no words for an empty text."""
+    features = features or SentenceFeatures(model.landmarks)
     out, at = np.full(len(texts), model.bias), 0
     for block in text_blocks(texts, COMPARED_CHARS):
-        rows, text = _features(model.landmarks).sentences(block)
+        rows, text = features.sentences(block)
         np.maximum.at(out, at + text, rows @ np.array(model.weights, np.float32) * STEP + model.bias)
         at += len(block)
     return out
@@ -323,10 +313,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     root = vectors[:, kept] / np.sqrt(values[kept])
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        features = SentenceFeatures(landmarks)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
-                rows, text = _features(landmarks).sentences(part["text"].tolist())
+                rows, text = features.sentences(part["text"].tolist())
                 yield pd.DataFrame({"toxic": part["toxic"].to_numpy()[text], "steps": [r.tobytes() for r in rows]})
 
     sentences = sample.mapInPandas(described, "toxic int, steps binary").groupBy("toxic", "steps").count().toPandas()
@@ -363,9 +354,14 @@ def _log_odds(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def _margin(text: Column, model: ToxicityModel) -> Column:
+    # Each task gets its own copy, so the words it remembers go with it and later jobs have the memory.
+    features: list[SentenceFeatures] = []
+
     @F.pandas_udf("double")
     def margin(texts: pd.Series) -> pd.Series:
-        return pd.Series(worst_margins(texts.tolist(), model), dtype="float64")
+        if not features:
+            features.append(SentenceFeatures(model.landmarks))
+        return pd.Series(worst_margins(texts.tolist(), model, features[0]), dtype="float64")
 
     return margin(F.coalesce(text, F.lit("")))
 
