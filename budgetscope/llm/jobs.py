@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from budgetscope.llm import byte_pairs, decontamination, languages, lexicon, sharding, simhash, token_counts, toxicity, urls
+from budgetscope.session import bound_batches
 from budgetscope.sources.tables import read_table
 
 CONTEXT_TOKENS = 512
@@ -50,6 +51,7 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, looked up in a lexicon of the documents' frequent words, and of their text."""
+    bound_batches(spark)
     tokenizer = token_counts.read_tokenizer(tokenizer_file("byte_bpe_50k.json"))
     docs = read_table(spark, data_dir, "documents")
     trip = docs.select("doc_id", lexicon.round_trip(F.col("text"), lexicon.learn_lexicon(docs, tokenizer)).alias("t"))
@@ -65,6 +67,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is toxic, learnt from labels of four fifths of the documents."""
+    bound_batches(spark)
     docs = read_table(spark, data_dir, "documents")
     model = toxicity.learn_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))))
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
