@@ -29,6 +29,17 @@ def build_session(master: str | None = None, app_name: str = "budgetscope",
     return builder.getOrCreate()
 
 
+def bound_batches(spark: SparkSession, rows: int = 2000) -> None:
+    """From now on, send at most this many rows at once to Python workers.
+
+    Their memory grows with the texts of one batch, which Spark limits by rows
+    alone.  A lower limit of the session stays.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, rows)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
