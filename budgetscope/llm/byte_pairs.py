@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from budgetscope.llm.pieces import ranges, split_texts, text_blocks
 
 # Encoded pieces that a Python worker remembers.
-REMEMBERED_PIECES = 1 << 19
+REMEMBERED_PIECES = 1 << 18
+# Texts are encoded in blocks of about this many characters.
+ENCODED_CHARS = 1_000_000
 # Longer pieces are merged one by one.
 LONG_PIECE = 64
 NO_TOKEN = 1 << 40
@@ -144,7 +146,7 @@ def _merges(content: bytes) -> _Merges:
 def encode_texts(texts: list[str], content: bytes) -> list[bytes]:
     """The token ids of each text, packed as little-endian unsigned 32-bit integers."""
     merges, out = _merges(content), []
-    for block in text_blocks(texts):
+    for block in text_blocks(texts, ENCODED_CHARS):
         pieces = split_texts(block)
         known = merges.encode(pieces.distinct)
         lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4

@@ -28,7 +28,8 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 def char_classes() -> np.ndarray:
     """The class of every code point."""
     table = np.zeros(0x110000, np.uint8)
-    every = "".join(map(chr, range(0x110000)))
+    # Decoded at once: a string for each code point would take over 80 MB in every worker.
+    every = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
     for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
         for run in regex.finditer(pattern, every):
             table[run.start():run.end()] = kind
