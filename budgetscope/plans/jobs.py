@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from budgetscope.config import DEFAULT_REGION, AnalysisConfig
+from budgetscope.config import DEFAULT_REGION, REFINED, AnalysisConfig
 from budgetscope.functions.formatting import format_amount, format_fixed, format_percent
-from budgetscope.operators import audits, basket, labels, population, repairs
+from budgetscope.operators import audits, basket, labels, population, profiles, proxy, repairs
 from budgetscope.plans import comparisons
 from budgetscope.plans.analysis import WelfareAnalysis
 from budgetscope.session import fresh_shared_path
@@ -490,6 +490,28 @@ def inequality_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
                 "basket", "item_code", "group_name", "households", "amount", "share", "gini_part")
 
 
+def consumption_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorts the country's households into typical profiles by what they spend their budget on.
+
+    Also writes each profile's size and mean share of each group, as table
+    ``profiles`` beside ``households``, replacing those of the run before.
+    """
+    from budgetscope.plans import report
+    from budgetscope.session import shared_path
+    a = analysis(spark, data_dir, None)
+    path = shared_path(spark, "reports", "consumption_profiles")
+    try:
+        refined = F.col("basket") == REFINED
+        groups = proxy.group_list(a.basket_groups.where(refined))
+        households = a.keep(profiles.budget_shares(a.kept.where(refined), groups))
+        profiled = profiles.consumption_profiles(households, len(groups))
+        report.write_report(spark, {"households": profiled.select("household_id", "region", "profile"),
+                                    "profiles": profiles.profile_means(profiled, groups)}, path)
+    finally:
+        a.release()
+    return spark.read.parquet(report.report_tables(spark, path)["households"])
+
+
 def repaired_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the records with missing states and amounts filled in, replacing those of the run before."""
     from budgetscope.plans import report

@@ -1,7 +1,7 @@
 """Streaming ingest of delivered expenditure records.
 
-Records are read from a folder of Parquet files as they land, in arrival
-any order.  A copy may come long after its original, so the ids of all records
+Records are read from a folder of Parquet files as they land, in any
+order.  A copy may come long after its original, so the ids of all records
 stay in the stream's state, and no record is dropped for coming late.  For
 very long streams, keep that state on disk: set
 ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
