@@ -1,9 +1,9 @@
 """Running totals over the record stream.
 
 Each total is a streaming aggregate whose state holds one row per output
-key (household, state and group, or state and day).  Results are written in
-complete mode through ``foreachBatch``: every micro-batch stores all current
-totals as a version of its own, so readers of an earlier one aren't disturbed,
+key (household, state and group, or state and day).  Every micro-batch stores
+only the totals that it changed, in a folder of its own, and a reader takes the
+newest row of each key.  So what a batch writes follows the keys it touches,
 and a batch that runs again after a restart rewrites the same rows.
 """
 
@@ -18,7 +18,9 @@ from budgetscope.config import LATE_AFTER_DAYS
 from budgetscope.functions.expressions import exact_sum, utc_date
 from budgetscope.operators.audits import delay_micros, MICROS_PER_DAY
 from budgetscope.operators.basket import classify, prefix_lookup
-from budgetscope.streaming.welfare import latest_version
+
+# The columns that say what a total is of; all others are its values.
+KEY_COLUMNS = ("household_id", "region", "group_name", "day")
 
 
 def household_totals(records: DataFrame) -> DataFrame:
@@ -51,20 +53,28 @@ def daily_region_spend(records: DataFrame, late_days: int = LATE_AFTER_DAYS) ->
 
 def write_running(totals: DataFrame, table_dir: str, checkpoint_dir: str,
                   available_now: bool = True):
-    """Store the current totals after every batch as the newest version of ``table_dir``."""
-    def replace(batch: DataFrame, batch_id: int) -> None:
+    """Store the totals that a batch changed, after every batch, in ``table_dir``."""
+    def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(replace) \
+    writer = totals.writeStream.outputMode("update").foreachBatch(store) \
         .option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def current_totals(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest total of each key that ``write_running`` stored."""
+    stored = spark.read.parquet(table_dir)
+    keys = [c for c in stored.columns if c in KEY_COLUMNS]
+    values = [c for c in stored.columns if c not in (*keys, "v")]
+    return stored.groupBy(*keys).agg(F.max_by(F.struct(*values), "v").alias("newest")).select(*keys, "newest.*")
+
+
 def run_running_total(spark: SparkSession, records: DataFrame,
                       build: Callable[[DataFrame], DataFrame], table_dir: str,
                       checkpoint_dir: str) -> DataFrame:
     """Run a running total to the end of the available input and read it back."""
     query = write_running(build(records), table_dir, checkpoint_dir)
     query.awaitTermination()
-    return latest_version(spark, table_dir)
+    return current_totals(spark, table_dir)

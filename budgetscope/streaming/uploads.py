@@ -33,9 +33,13 @@ def ingest_upload_stream(spark: SparkSession, landing_dir: str, output_dir: str,
     out = output_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        records, quarantine, _ = uploads.parse_upload_lines(batch)
-        records.write.mode("overwrite").parquet(f"{out}/records/batch_id={batch_id}")
-        quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+        records, quarantine, parsed = uploads.parse_upload_lines(batch)
+        parsed.persist()  # both tables are parts of it
+        try:
+            records.write.mode("overwrite").parquet(f"{out}/records/batch_id={batch_id}")
+            quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+        finally:
+            parsed.unpersist()
 
     writer = read_upload_stream(spark, landing_dir, files_per_trigger).writeStream \
         .foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)

@@ -71,10 +71,10 @@ class WelfareMerger:
         spark = self.spark
         state = basket.region_records(batch, self.config.region)
         state.write.mode("overwrite").parquet(f"{self.records_path}/batch_id={batch_id}")
+        arrived = spark.read.parquet(f"{self.records_path}/batch_id={batch_id}")
         so_far = spark.read.parquet(self.records_path).where(F.col("batch_id") <= batch_id) \
             .drop("batch_id")
-        touched = spark.read.parquet(f"{self.records_path}/batch_id={batch_id}") \
-            .where(F.col("household_id").isNotNull()) \
+        touched = arrived.where(F.col("household_id").isNotNull()) \
             .select("household_id", "region").distinct()
         mine = so_far.join(touched, ["household_id", "region"], "left_semi")
         tagged = basket.tag_baskets(basket.classify(mine, self.prefixes), self.codes)
@@ -86,7 +86,7 @@ class WelfareMerger:
             .parquet(f"{self.welfare_path}/v={batch_id}")
         if self.summary:
             self._refresh_summary(batch_id, tagged_batch=basket.tag_baskets(
-                basket.classify(state, self.prefixes), self.codes))
+                basket.classify(arrived, self.prefixes), self.codes))
 
     def _refresh_summary(self, batch_id: int, tagged_batch: DataFrame) -> None:
         spark = self.spark
@@ -98,7 +98,7 @@ class WelfareMerger:
         analysis = WelfareAnalysis.from_households(households, counts, self.config)
         try:
             analysis.basket_summary.select(*SUMMARY_COLUMNS).write.mode("overwrite") \
-                .parquet(self.summary_path)
+                .parquet(f"{self.summary_path}/v={batch_id}")
         finally:
             analysis.release()
 
@@ -106,7 +106,7 @@ class WelfareMerger:
         return latest_version(self.spark, self.welfare_path)
 
     def summary_table(self) -> DataFrame:
-        return self.spark.read.parquet(self.summary_path)
+        return latest_version(self.spark, self.summary_path)
 
 
 def run_welfare_merge(spark: SparkSession, source_dir: str, store_dir: str,

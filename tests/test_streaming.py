@@ -47,6 +47,31 @@ def test_running_totals_equal_the_batch(spark, folder, scratch_dir):
         assert {tuple(r) for r in found.collect()} == {tuple(r) for r in build(clean).collect()}
 
 
+def test_a_batch_stores_only_the_totals_it_changes(spark, scratch_dir):
+    batches = [[(1, 10, 26, 5.0), (2, 11, 26, 1.0)], [(3, 10, 26, 2.5), (1, 10, 26, 5.0)], [(4, 12, None, 7.0)]]
+    for i, rows in enumerate(batches):
+        new = spark.createDataFrame(rows, "record_id long, household_id long, region int, amount double")
+        new.select("*", *(F.lit(None).cast(tables.RECORD_TYPES[c]).alias(c) for c in tables.RECORD_COLUMNS if c not in new.columns)) \
+            .coalesce(1).write.parquet(f"{scratch_dir}/in/{i}")
+        stream = records.unique_records(records.read_record_stream(spark, f"{scratch_dir}/in/*", 1))
+        found = totals.run_running_total(spark, stream, totals.household_totals, f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    assert {tuple(r) for r in found.select("household_id", "region", "records", "nominal").collect()} == {
+        (10, 26, 2, 7.5), (11, 26, 1, 1.0), (12, None, 1, 7.0)}
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == 4
+
+
+def test_merged_welfare_and_summary_equal_the_batch(spark, folder, scratch_dir):
+    land(spark, folder, f"{scratch_dir}/in", [2, 1, 3, 5, 4])
+    query, merger = welfare.run_welfare_merge(
+        spark, f"{scratch_dir}/in/*", f"{scratch_dir}/store", f"{scratch_dir}/ck",
+        tables.read_group_rules(spark, folder), tables.read_excluded_codes(spark, folder), summary=True)
+    query.awaitTermination()
+    rows = lambda df, columns: sorted(map(tuple, df.select(*columns).collect()))
+    assert rows(merger.welfare(), welfare.WELFARE_COLUMNS) == rows(jobs.household_welfare(spark, folder), welfare.WELFARE_COLUMNS)
+    for found, wanted in zip(rows(merger.summary_table(), welfare.SUMMARY_COLUMNS), rows(jobs.basket_summary(spark, folder), welfare.SUMMARY_COLUMNS), strict=True):
+        assert found[0] == wanted[0] and found[1:] == pytest.approx(wanted[1:])
+
+
 def test_only_a_missing_table_counts_as_none(spark, scratch_dir):
     assert welfare.latest_version(spark, f"{scratch_dir}/none") is None
     os.makedirs(f"{scratch_dir}/bad/v=1")
