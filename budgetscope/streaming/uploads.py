@@ -16,18 +16,28 @@ from pyspark.sql import functions as F
 from budgetscope.sources import uploads
 
 
+# A micro-batch takes so many bytes of waiting files, and at least one file.
+BATCH_BYTES = 256 * 1024 * 1024
+
+
 def read_upload_stream(spark: SparkSession, landing_dir: str,
-                       files_per_trigger: int = 1) -> DataFrame:
-    """Lines of CSV files landing anywhere below ``landing_dir``."""
+                       files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of CSV files landing anywhere below ``landing_dir``.
+
+    Files that wait together are read together, up to ``BATCH_BYTES``, so many
+    small files don't each cost a micro-batch; ``files_per_trigger`` limits their
+    number instead.
+    """
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
     files = spark.readStream.format("text").option("wholetext", True) \
         .option("recursiveFileLookup", True) \
-        .option("maxFilesPerTrigger", files_per_trigger).load(landing_dir) \
+        .option(*limit).load(landing_dir) \
         .select("value", F.col("_metadata.file_path").alias("file_path"))
     return uploads.lines_from_text_files(files, landing_dir)
 
 
 def ingest_upload_stream(spark: SparkSession, landing_dir: str, output_dir: str,
-                         checkpoint_dir: str, files_per_trigger: int = 1,
+                         checkpoint_dir: str, files_per_trigger: int | None = None,
                          available_now: bool = True):
     """Parse landed files into ``output_dir/records`` and ``output_dir/quarantine``."""
     out = output_dir.rstrip("/")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from budgetscope.operators import audits
 from budgetscope.plans import jobs, report
 from budgetscope.sources import tables
-from budgetscope.streaming import records, totals, welfare
+from budgetscope.streaming import records, totals, uploads, welfare
 from tests.conftest import data_root
 
 
@@ -72,6 +72,18 @@ def test_merged_welfare_and_summary_equal_the_batch(spark, folder, scratch_dir):
         assert found[0] == wanted[0] and found[1:] == pytest.approx(wanted[1:])
 
 
+def test_waiting_upload_files_share_a_batch(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/in")
+    for i in range(5):
+        with open(f"{scratch_dir}/in/{i}.csv", "w") as f:
+            f.write(f"uf,domicilio,cod_subitem,subitem,gasto\n26,{i},1101001,rice,{i}.5\n")
+    for _ in range(2):  # the second start finds nothing new
+        uploads.ingest_upload_stream(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck").awaitTermination()
+        found = uploads.read_ingested(spark, f"{scratch_dir}/out").select("file_name", "line_no", "household_id", "amount").collect()
+        assert sorted(map(tuple, found)) == [(f"{i}.csv", 2, i, i + 0.5) for i in range(5)]
+        assert [d for d in os.listdir(f"{scratch_dir}/out/records") if d.startswith("batch_id=")] == ["batch_id=0"]
+
+
 def test_only_a_missing_table_counts_as_none(spark, scratch_dir):
     assert welfare.latest_version(spark, f"{scratch_dir}/none") is None
     os.makedirs(f"{scratch_dir}/bad/v=1")
