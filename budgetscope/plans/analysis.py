@@ -23,6 +23,7 @@ from budgetscope.operators import (basket, bootstrap, composition, distribution,
                                    households, population, poverty, proxy, shares)
 from budgetscope.operators.lookups import collect_small
 from budgetscope.operators.quantiles import approx_quantiles
+from budgetscope.session import bound_partitions
 
 GROUP_KEYS = ["region", "basket"]
 
@@ -32,6 +33,8 @@ class WelfareAnalysis:
 
     def __init__(self, records: DataFrame, rules: DataFrame, excluded: DataFrame,
                  offsets: DataFrame | None = None, config: AnalysisConfig | None = None):
+        if records is not None:
+            bound_partitions(records.sparkSession)
         self.records = records
         self.rules = rules
         self.excluded = excluded
