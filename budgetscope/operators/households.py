@@ -33,12 +33,14 @@ def household_table(tagged: DataFrame, deflator: float) -> DataFrame:
     households = per_group.groupBy(*HOUSEHOLD_KEYS).agg(
         F.sum("cents").alias("nominal_cents"),
         F.map_from_entries(F.collect_list(F.struct("group_name", "cents"))).alias("groups"))
+    return welfare_of(households.select(*HOUSEHOLD_KEYS, "groups", "nominal_cents"), deflator)
+
+
+def welfare_of(households: DataFrame, deflator: float) -> DataFrame:
+    """Add nominal, real and log real spending to households with ``nominal_cents``."""
     nominal = from_cents("nominal_cents")
-    return households.select(
-        *HOUSEHOLD_KEYS, "groups", "nominal_cents",
-        nominal.alias("nominal"),
-        (nominal / F.lit(float(deflator))).alias("real"),
-    ).withColumn("log_real", log_spending("real"))
+    return households.select("*", nominal.alias("nominal"), (nominal / F.lit(float(deflator))).alias("real")) \
+        .withColumn("log_real", log_spending("real"))
 
 
 def basket_groups(tagged: DataFrame) -> DataFrame:

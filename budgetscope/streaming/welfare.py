@@ -1,9 +1,10 @@
 """Keeping household welfare and the basket summary current as records arrive.
 
-Every micro-batch of new records is stored under its batch id; the
-households it touches are recomputed from all their records so far and
-merged into the stored welfare table (untouched households keep their
-rows).  Each merged table is a new version, written under the batch id
+Every micro-batch of new records is summed by household, and the sums are
+stored under its batch id.  Added to the exact sums of the stored welfare table,
+they give what the touched households spent in all their records so far
+(untouched households keep their rows), without reading earlier records again.
+Each merged table is a new version, written under the batch id
 with overwrite, so a batch replayed after a stop writes the same version
 again and changes nothing.  The summary statistics are then recomputed from
 the household table, which is far smaller than the records.
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from budgetscope.config import AnalysisConfig
+from budgetscope.functions.expressions import cents
 from budgetscope.operators import basket, households as hh
 from budgetscope.plans.analysis import WelfareAnalysis
 from budgetscope.session import path_exists
@@ -52,8 +54,8 @@ class WelfareMerger:
         self.summary = summary
 
     @property
-    def records_path(self) -> str:
-        return f"{self.store}/records"
+    def sums_path(self) -> str:
+        return f"{self.store}/sums"
 
     @property
     def welfare_path(self) -> str:
@@ -69,28 +71,28 @@ class WelfareMerger:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        state = basket.region_records(batch, self.config.region)
-        state.write.mode("overwrite").parquet(f"{self.records_path}/batch_id={batch_id}")
-        arrived = spark.read.parquet(f"{self.records_path}/batch_id={batch_id}")
-        so_far = spark.read.parquet(self.records_path).where(F.col("batch_id") <= batch_id) \
-            .drop("batch_id")
-        touched = arrived.where(F.col("household_id").isNotNull()) \
-            .select("household_id", "region").distinct()
-        mine = so_far.join(touched, ["household_id", "region"], "left_semi")
-        tagged = basket.tag_baskets(basket.classify(mine, self.prefixes), self.codes)
-        fresh = hh.welfare_columns(hh.household_table(tagged, self.config.deflator))
+        records = basket.region_records(batch, self.config.region)
+        tagged = basket.tag_baskets(basket.classify(records, self.prefixes), self.codes)
+        arrived = f"{self.sums_path}/batch_id={batch_id}"
+        tagged.groupBy(*hh.HOUSEHOLD_KEYS).agg(
+            F.count(F.lit(1)).alias("records"), F.coalesce(F.sum(cents("amount")), F.lit(0)).alias("nominal_cents")) \
+            .write.mode("overwrite").parquet(arrived)
+        sums = spark.read.parquet(arrived).where(F.col("household_id").isNotNull()) \
+            .select(*hh.HOUSEHOLD_KEYS, "nominal_cents")
         stored = latest_version(spark, self.welfare_path, before=batch_id)
-        merged = fresh if stored is None else stored.join(
-            touched, ["household_id", "region"], "left_anti").unionByName(fresh)
-        merged.select(*WELFARE_COLUMNS).write.mode("overwrite") \
+        if stored is not None:
+            sums = sums.unionByName(stored.select(*sums.columns))
+        merged = hh.welfare_of(sums.groupBy(*hh.HOUSEHOLD_KEYS).agg(F.sum("nominal_cents").alias("nominal_cents")),
+                               self.config.deflator)
+        merged.select(*WELFARE_COLUMNS, "nominal_cents").write.mode("overwrite") \
             .parquet(f"{self.welfare_path}/v={batch_id}")
         if self.summary:
-            self._refresh_summary(batch_id, tagged_batch=basket.tag_baskets(
-                basket.classify(arrived, self.prefixes), self.codes))
+            self._refresh_summary(batch_id)
 
-    def _refresh_summary(self, batch_id: int, tagged_batch: DataFrame) -> None:
+    def _refresh_summary(self, batch_id: int) -> None:
         spark = self.spark
-        tagged_batch.groupBy("region", "basket").agg(F.count(F.lit(1)).alias("records")) \
+        spark.read.parquet(f"{self.sums_path}/batch_id={batch_id}").groupBy("region", "basket") \
+            .agg(F.sum("records").alias("records")) \
             .write.mode("overwrite").parquet(f"{self.counts_path}/batch_id={batch_id}")
         counts = spark.read.parquet(self.counts_path).where(F.col("batch_id") <= batch_id) \
             .groupBy("region", "basket").agg(F.sum("records").alias("records"))
@@ -103,7 +105,7 @@ class WelfareMerger:
             analysis.release()
 
     def welfare(self) -> DataFrame:
-        return latest_version(self.spark, self.welfare_path)
+        return latest_version(self.spark, self.welfare_path).select(*WELFARE_COLUMNS)
 
     def summary_table(self) -> DataFrame:
         return latest_version(self.spark, self.summary_path)

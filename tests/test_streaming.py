@@ -72,6 +72,20 @@ def test_merged_welfare_and_summary_equal_the_batch(spark, folder, scratch_dir):
         assert found[0] == wanted[0] and found[1:] == pytest.approx(wanted[1:])
 
 
+def test_merging_stores_sums_not_records(spark, scratch_dir):
+    for i in range(2):
+        new = spark.range(50 * i, 50 * i + 50).selectExpr("id as record_id", "id % 2 as household_id", "26 as region", "1101001L as item_code", "1.5D as amount")
+        new.select("*", *(F.lit(None).cast(tables.RECORD_TYPES[c]).alias(c) for c in tables.RECORD_COLUMNS if c not in new.columns)) \
+            .coalesce(1).write.parquet(f"{scratch_dir}/in/{i}")
+    query, merger = welfare.run_welfare_merge(spark, f"{scratch_dir}/in/*", f"{scratch_dir}/store", f"{scratch_dir}/ck",
+                                              tables.read_group_rules(spark), tables.read_excluded_codes(spark))
+    query.awaitTermination()
+    assert sorted(map(tuple, merger.welfare().select("basket", "household_id", "nominal").collect())) == [
+        (basket, household, 75.0) for basket in ("raw", "refined") for household in (0, 1)]
+    stored = spark.read.option("recursiveFileLookup", True).schema("household_id long").parquet(f"{scratch_dir}/store")
+    assert stored.count() == 16  # two batches of sums and two versions, each of two households in two baskets
+
+
 def test_waiting_upload_files_share_a_batch(spark, scratch_dir):
     os.makedirs(f"{scratch_dir}/in")
     for i in range(5):
