@@ -16,6 +16,8 @@ PROFILES = 5
 # The division found depends on where k-means starts; the best of so many is taken.
 STARTS = 6
 MAX_STEPS = 60
+# Households in one part of the table: many small parts cost each step more than its sums.
+PART_ROWS = 50_000
 # Centres that move less than this have settled.
 SETTLED = 1e-6
 
