@@ -9,12 +9,12 @@ than texts of that language and length are is rejected.
 
 from __future__ import annotations
 
-from collections import Counter
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from budgetscope.llm.pieces import LETTER, char_classes, code_points
@@ -75,49 +75,86 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
     The texts are picked by their hash, so the same rows give the same model.
     Half of them give the centroids, and beginnings of the others show how near
     texts of each length come, so that short texts aren't rejected for being short.
+    One task learns each language, and only weights, centroids and cutoffs are collected.
     """
     known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     # Copies of a text are picked together and count once.
     counts = {r["lang"]: r["count"] for r in known.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
+    nothing = LanguageModel([], np.zeros((0, DIMENSIONS)), np.zeros(DIMENSIONS), np.zeros((0, LENGTHS)))
     if not counts:
-        return LanguageModel([], np.zeros((0, DIMENSIONS)), np.zeros(DIMENSIONS), np.zeros((0, LENGTHS)))
+        return nothing
 
     @F.pandas_udf("binary")
     def vector(texts: pd.Series) -> pd.Series:
-        return pd.Series([letter_runs(t).tobytes() for t in texts], dtype=object)
+        # Most runs don't occur in a text, so that a vector takes little room once compressed.
+        return pd.Series([zlib.compress(letter_runs(t).tobytes(), 1) for t in texts], dtype=object)
 
     share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, 2 * TEXTS_PER_LANGUAGE / n)))[F.col("lang")]
     picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).distinct()
-    rows = picked.select("lang", F.xxhash64("text").alias("at"), F.left("text", F.lit(LONG_TEXT)).alias("begin"), vector("text").alias("vector")).orderBy("lang", "at").collect()
-    rows = [r for r in rows if np.frombuffer(r["vector"], np.float32).any()]
+    rows = picked.select("lang", F.xxhash64("text").alias("at"), F.left("text", F.lit(LONG_TEXT)).alias("begin"), vector("text").alias("vector")).persist()
+    try:
+        found = rows.groupBy("lang").applyInPandas(_occurrences, "lang string, texts int, halves array<binary>").orderBy("lang").collect()
+        found = [r for r in found if r["texts"]]
+        if not found:
+            return nothing
+        # Every other text of all languages that are parted gives centroids, so a language may start with either half.
+        first, parted, learnt, having = {}, 0, 0, np.zeros(DIMENSIONS, np.int64)
+        for r in found:
+            halves = [np.frombuffer(h, np.int64) for h in r["halves"]]
+            if r["texts"] < LEAST_TO_PART:
+                learnt, having = learnt + r["texts"], having + halves[0] + halves[1]
+                continue
+            first[r["lang"]] = start = parted % 2
+            parted, learnt, having = parted + r["texts"], learnt + (r["texts"] + 1 - start) // 2, having + halves[start]
+        weights = np.log((1 + learnt) / (1 + having)).astype(np.float32) + 1
+
+        def learn(texts: pd.DataFrame) -> pd.DataFrame:
+            return _learnt(texts, first.get(texts["lang"].iloc[0]), weights)
+
+        models = rows.groupBy("lang").applyInPandas(learn, "lang string, centroids binary, cutoffs binary").orderBy("lang").collect()
+    finally:
+        rows.unpersist()
+    centroids = [np.frombuffer(r["centroids"], np.float32).reshape(-1, DIMENSIONS) for r in models]
+    return LanguageModel([r["lang"] for r, own in zip(models, centroids) for _ in own], np.concatenate(centroids), weights,
+                         np.array([np.frombuffer(r["cutoffs"]) for r, own in zip(models, centroids) for _ in own]))
+
+
+def _vector(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.float32)
+
+
+def _with_letters(texts: pd.DataFrame) -> list[tuple[str, bytes]]:
+    """Beginnings and packed vectors of the texts that have letters, in the order of their hashes."""
+    texts = texts.sort_values("at")
+    return [(begin, packed) for begin, packed in zip(texts["begin"], texts["vector"]) if _vector(packed).any()]
+
+
+def _occurrences(texts: pd.DataFrame) -> pd.DataFrame:
+    """The number of a language's texts, and how many of every other one, from the first and from the second, have each run."""
+    rows, halves = _with_letters(texts), np.zeros((2, DIMENSIONS), np.int64)
+    for k, (_, packed) in enumerate(rows):
+        halves[k % 2] += _vector(packed) > 0
+    return pd.DataFrame({"lang": [texts["lang"].iloc[0]], "texts": [len(rows)], "halves": [[h.tobytes() for h in halves]]})
+
+
+def _learnt(texts: pd.DataFrame, first: int | None, weights: np.ndarray) -> pd.DataFrame:
+    """Centroids and cutoffs of one language; every other text from ``first`` gives centroids, or all where it is None."""
+    rows = _with_letters(texts)
     if not rows:
-        return LanguageModel([], np.zeros((0, DIMENSIONS)), np.zeros(DIMENSIONS), np.zeros((0, LENGTHS)))
-    number = Counter(r["lang"] for r in rows)
-    parted = [r for r in rows if number[r["lang"]] >= LEAST_TO_PART]
-    shown = {k: [r for r in rows if r["lang"] == k] for k in number if number[k] < LEAST_TO_PART}
-    for k, r in enumerate(parted):
-        if k % 2:
-            shown.setdefault(r["lang"], []).append(r)
-    rows = [r for r in rows if number[r["lang"]] < LEAST_TO_PART] + parted[::2]
-    vectors = np.stack([np.frombuffer(r["vector"], np.float32) for r in rows])
-    weights = np.log((1 + len(rows)) / (1 + (vectors > 0).sum(0))).astype(np.float32) + 1
-    vectors, names = _unit(vectors * weights), np.array([r["lang"] for r in rows])
-    languages, centroids, cutoffs = [], [], []
-    for name in sorted(set(names)):
-        own = vectors[names == name]
-        found = _clusters(own, min(CENTROIDS, len(own)))
-        languages += [str(name)] * len(found)
-        centroids.append(found)
-        cutoffs += [_cutoffs(shown[name], found, weights)] * len(found)
-    return LanguageModel(languages, np.concatenate(centroids), weights, np.array(cutoffs))
-
-
-def _cutoffs(texts: list[Row], centroids: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return pd.DataFrame({"lang": [], "centroids": [], "cutoffs": []})
+    own, shown = (rows, rows) if first is None else (rows[first::2], rows[1 - first::2])
+    units = np.stack([_unit(_vector(packed) * weights) for _, packed in own])
+    centroids = _clusters(units, min(CENTROIDS, len(units)))
+    cutoffs = _cutoffs(shown, centroids, weights)
+    return pd.DataFrame({"lang": [texts["lang"].iloc[0]], "centroids": [centroids.astype(np.float32).tobytes()], "cutoffs": [cutoffs.tobytes()]})
+
+
+def _cutoffs(texts: list[tuple[str, bytes]], centroids: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """For each length, a part of the cosine that nearly all texts cut to it reach; where no text is so long, that of the length before."""
     out = np.zeros(LENGTHS)
     for k in range(LENGTHS):
-        long = [t for t in texts if len(t["begin"]) >= 1 << k]
-        runs = [np.frombuffer(t["vector"], np.float32) if 1 << k == LONG_TEXT else letter_runs(t["begin"][:1 << k]) for t in long]
+        long = [t for t in texts if len(t[0]) >= 1 << k]
+        runs = (_vector(packed) if 1 << k == LONG_TEXT else letter_runs(begin[:1 << k]) for begin, packed in long)
         nearest = [float((centroids @ _unit(r * weights)).max()) for r in runs]
         out[k] = MARGIN * np.quantile(nearest, 0.01) if nearest else out[k - 1]
     return out

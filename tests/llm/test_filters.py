@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -118,6 +119,18 @@ def test_languages_of_many_copies_are_learnt(spark):
     assert set(languages.learn_languages(copies).languages) == {"xa", "xb"}
 
 
+def test_languages_are_learnt_without_collecting_texts(spark):
+    texts = spark.range(4000).selectExpr("concat(sha2(cast(id as string), 256), repeat(' tare misol', 50)) as text", "concat('x', id % 4) as lang")
+    tracemalloc.start()
+    try:
+        model = languages.learn_languages(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert set(model.languages) == {"x0", "x1", "x2", "x3"}
+    assert peak < 10_000_000
+
+
 def test_a_language_left_out_of_training_is_rejected(spark):
     chosen, sounds = random.Random(5), {"xa": "ta re mi sol", "xb": "der ung ein ver", "xc": "que ou tion les"}
     rows = [(" ".join(invented(chosen, sounds[k], 30)), k) for _ in range(600) for k in sounds]
