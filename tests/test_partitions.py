@@ -21,3 +21,13 @@ def test_an_analysis_bounds_partitions_and_keeps_lower_limits(spark):
     session.conf.set(PARTS, 5000)
     bound_partitions(session)
     assert int(session.conf.get(PARTS)) == 5000
+
+
+def test_a_small_cached_table_has_few_parts(spark):
+    session = spark.newSession()
+    welfare = analysis(session, WORKED_EXAMPLE)
+    try:
+        assert welfare.households.count() > 0
+        assert welfare.households.rdd.getNumPartitions() < 10
+    finally:
+        welfare.release()
