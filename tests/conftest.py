@@ -22,6 +22,8 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="budgetscope-test-")
     session = (SparkSession.builder.master("local[8]")
                .appName("budgetscope-tests")
+               # All tests share this session, which keeps their plans and cached tables.
+               .config("spark.driver.memory", "4g")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
